@@ -183,6 +183,10 @@ def workforce_vs_output(spark: SparkSession, root: str) -> DataFrame:
     return run_report(spark, root, "workforce_vs_output")
 
 
+def daily_output_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return run_report(spark, root, "daily_output_forecast")
+
+
 PROFILED_SHEETS = ("line_master", "buyer_master", "style_master", "order_master")
 SHEET_KEYS = {"line_master": "Line_ID", "buyer_master": "Buyer_ID", "style_master": "Style_ID",
               "order_master": "Order_ID"}

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plant_analytics.operators import factories, inventory, orders, production, quality, suppliers, workforce
+from plant_analytics.operators import factories, forecast, inventory, orders, production, quality, suppliers, workforce
 from plant_analytics.sources.tables import scan_table
 
 TableReader = Callable[[SparkSession, str, str], DataFrame]
@@ -114,6 +114,7 @@ EXTENDED: tuple[Report, ...] = (
     _r(suppliers.supplier_scorecard, SP, "suppliers"),
     _r(suppliers.purchase_lead_time_by_supplier, SP, "suppliers"),
     _r(workforce.workforce_vs_output, ("factory_master", "employee_master", "production_data"), "workforce"),
+    _r(forecast.daily_output_forecast, P, "production"),
 )
 
 REPORTS: dict[str, Report] = {r.name: r for r in (*CLASSIC, *EXTENDED)}

@@ -53,3 +53,9 @@ def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> None
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
+
+
+def make(spark, table: str, rows: list[dict]):
+    """A small DataFrame of sheet ``table`` with the declared schema; unspecified columns are NULL."""
+    schema = TABLES[table]
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
