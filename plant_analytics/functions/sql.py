@@ -1,4 +1,4 @@
-"""SQL fragments for the DuckDB reference queries kept beside each report.
+"""SQL fragments for the DuckDB queries kept beside each report as its test oracle.
 
 DuckDB divides in double, so exact percentages are written in integer
 arithmetic: ``round(a * 100 / b, 2)`` with halves away from zero is

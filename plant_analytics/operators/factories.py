@@ -77,7 +77,7 @@ def factory_operations(production: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL for DuckDB over the raw tables, used by the tests.
+# DuckDB SQL over the raw tables stating what each report returns; the tests compare against it.
 
 FACTORY_SCORECARD_SQL = f"""
 SELECT Factory_ID,

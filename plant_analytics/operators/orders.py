@@ -4,8 +4,8 @@ The classic reports join every order row (versions and copies included) to the
 production of its ``Order_ID``. Production is first reduced to one row per
 order and only then joined, so the blanket order, which holds a large share of
 all production rows, reaches the join as a single row and no task receives
-its raw rows. A second aggregation over the joined rows keeps the reference
-behaviour that k identical order rows count the production k times.
+its raw rows. A second aggregation over the joined rows keeps the classic
+reports' rule that k identical order rows count the production k times.
 """
 
 from __future__ import annotations
@@ -141,7 +141,7 @@ def order_status_history(orders: DataFrame) -> DataFrame:
     ).orderBy(asc("Order_ID"))
 
 
-# Reference SQL for DuckDB over the raw tables, used by the tests.
+# DuckDB SQL over the raw tables stating what each report returns; the tests compare against it.
 
 _MADE_SQL = """
   SELECT o.{keys}, COALESCE(SUM(p.made), 0) AS total_produced_qty

@@ -129,7 +129,7 @@ def defect_pareto(quality: DataFrame, vital_share_pct: float = 80) -> DataFrame:
     )
 
 
-# Reference SQL for DuckDB over the raw tables, used by the tests.
+# DuckDB SQL over the raw tables stating what each report returns; the tests compare against it.
 
 OVERALL_DEFECT_RATE_SQL = f"""
 SELECT CAST(SUM(Defect_Qty) AS BIGINT) AS total_defect_qty, CAST(SUM(Inspection_Qty) AS BIGINT) AS total_inspection_qty,

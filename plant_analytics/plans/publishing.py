@@ -39,8 +39,14 @@ def loaded_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(read_current(spark, root, name), schema_of(name), name)
 
 
+def _concurrently(tasks: Iterable[Callable[[], tuple]], workers: int) -> list[tuple]:
+    """Run independent Spark jobs from a thread pool so small reports share the cluster."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def load_mis_tables(spark: SparkSession, source_root: str, out_root: str,
-                    tables: Iterable[str] = tuple(TABLES), fmt: str = "parquet") -> DataFrame:
+                    tables: Iterable[str] = tuple(TABLES), fmt: str = "parquet", workers: int = 4) -> DataFrame:
     """Check and load each raw sheet with its declared types into a named table under ``out_root``.
 
     Rows are copied unchanged (repeats, NULLs and odd labels included); a
@@ -48,27 +54,23 @@ def load_mis_tables(spark: SparkSession, source_root: str, out_root: str,
     is not written. Returns one row per loaded table; raises
     :class:`LoadFailed` after loading the rest if any table failed.
     """
-    results, failures = [], {}
+    checked, failures = [], {}
     for name in tables:
         try:
-            df = scan_table(spark, source_root, name, fmt)
+            checked.append((name, scan_table(spark, source_root, name, fmt)))
         except SchemaMismatch as exc:
             failures[name] = str(exc)
-            continue
-        _, rows = publish(df, out_root, name)
-        results.append((name, rows, len(schema_of(name))))
+
+    def write(name: str, df: DataFrame) -> Callable[[], tuple]:
+        return lambda: (name, publish(df, out_root, name)[1], len(schema_of(name)))
+
+    results = _concurrently([write(name, df) for name, df in checked], workers)
     loaded = spark.createDataFrame(results, _COUNTS)
     if failures:
         raise LoadFailed(failures, loaded)
     return loaded
 
 
-def _concurrently(tasks: Iterable[Callable[[], tuple]], workers: int) -> list[tuple]:
-    """Run independent Spark jobs from a thread pool so small reports share the cluster."""
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return [f.result() for f in [pool.submit(t) for t in tasks]]
-
-
 def publish_report_views(spark: SparkSession, tables_root: str, out_root: str,
                          reader=scan_table, workers: int = 4) -> DataFrame:
     """Create or replace the dashboard views ``v_<report>`` and write each one's rows as a table.

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,8 +50,14 @@ def _new_folder(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _commit(spark: SparkSession, root: str, name: str, path: str, tag: str | None) -> int:
-    rows = spark.read.parquet(path).count()
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` to a new folder and return its row count, observed during the write itself."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return int(seen.get["rows"])
+
+
+def _commit(spark: SparkSession, root: str, name: str, path: str, rows: int, tag: str | None) -> int:
     now = dt.datetime.now(dt.timezone.utc)
     entry = spark.createDataFrame([(name, path, rows, now, tag)], _COMMIT_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_commits/{name}")
@@ -61,12 +67,12 @@ def _commit(spark: SparkSession, root: str, name: str, path: str, tag: str | Non
 def publish(df: DataFrame, root: str, name: str, tag: str | None = None) -> tuple[str, int]:
     """Write ``df`` as the new current version of table ``name``; return its folder and row count.
 
-    The row count is read back from the written files' footers, so it is the
-    number of rows actually stored.
+    The row count is observed while the rows are written, so it is the number
+    of rows stored without a second pass over them.
     """
     path = _new_folder(root, name)
-    df.write.mode("errorifexists").parquet(path)
-    return path, _commit(df.sparkSession, root, name, path, tag)
+    rows = _write_counted(df, path)
+    return path, _commit(df.sparkSession, root, name, path, rows, tag)
 
 
 def commits(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -95,8 +101,8 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
 def append_increment(df: DataFrame, root: str, name: str, tag: str | None = None) -> tuple[str, int]:
     """Commit ``df`` as one more increment of the append-only table ``name``."""
     path = _new_folder(root, name)
-    df.write.mode("errorifexists").parquet(path)
-    return path, _commit(df.sparkSession, root, name, path, tag)
+    rows = _write_counted(df, path)
+    return path, _commit(df.sparkSession, root, name, path, rows, tag)
 
 
 def read_increments(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from plant_analytics.operators import factories, inventory, orders, production,
 from plant_analytics.plans import jobs
 from tests.frames import assert_same_rows, duckdb_over
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "prod_qty_by_factory_line": production.PROD_QTY_BY_FACTORY_LINE_SQL,
     "prod_qty_by_date": production.PROD_QTY_BY_DATE_SQL,
     "lines_achieving_targets": production.LINES_ACHIEVING_TARGETS_SQL,
@@ -68,8 +68,8 @@ REFERENCE_SQL = {
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_report_matches_reference_sql(spark, data_dir, folder, name):
+@pytest.mark.parametrize("name", sorted(DUCKDB_SQL))
+def test_report_matches_duckdb_sql(spark, data_dir, folder, name):
     root = f"{data_dir}/{folder}"
     con = duckdb_over(root)
-    assert_same_rows(getattr(jobs, name)(spark, root), con, REFERENCE_SQL[name])
+    assert_same_rows(getattr(jobs, name)(spark, root), con, DUCKDB_SQL[name])
