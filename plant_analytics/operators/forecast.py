@@ -73,13 +73,19 @@ def daily_output_forecast(production: DataFrame, as_of: dt.date | str | None = N
     )
 
 
-def forecast_accuracy(production: DataFrame, as_of: dt.date | str, horizon_days: int = 28) -> DataFrame:
+def forecast_accuracy(production: DataFrame, as_of: dt.date | str | None = None, horizon_days: int = 28) -> DataFrame:
     """Held-out check: forecast from history before ``as_of`` against what was then produced.
 
+    ``as_of`` defaults to ``horizon_days`` before the day after the last
+    production date, so the held-out span is the latest stretch of history.
+
     One row: ``actual_qty``, ``forecast_qty`` and ``wape`` (sum of absolute
     errors over total actual output) over every forecast line and day, and the
     same error for a flat forecast of each line's mean day (``flat_wape``).
     """
+    if as_of is None:
+        last = production.agg(F.max("Production_Date")).first()[0]
+        as_of = last + dt.timedelta(days=1 - horizon_days)
     fc = daily_output_forecast(production, as_of, horizon_days)
     actual = daily_line_output(production).withColumnRenamed("Production_Date", "forecast_date")
     joined = fc.join(actual, [*LINE, "forecast_date"], "left").withColumn(

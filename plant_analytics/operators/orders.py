@@ -141,6 +141,26 @@ def order_status_history(orders: DataFrame) -> DataFrame:
     ).orderBy(asc("Order_ID"))
 
 
+def buyer_order_book(orders: DataFrame) -> DataFrame:
+    """Open order book per buyer and shipment month over current order versions.
+
+    Open means not shipped and not cancelled after trimming and case-folding
+    the status. ``open_value_usd`` is quantity times unit price, rounded to
+    cents halves away from zero.
+    """
+    current = current_orders(orders).where(~clean_label("Order_Status").isin("shipped", "cancelled"))
+    return (
+        current.groupBy("Buyer_ID", F.trunc("Shipment_Date", "month").alias("shipment_month"))
+        .agg(
+            F.count(F.lit(1)).alias("open_orders"),
+            F.sum("Order_Qty").alias("open_qty"),
+            F.round(F.sum(F.col("Order_Qty") * F.col("Unit_Price_USD")), 2).cast("decimal(38,2)")
+            .alias("open_value_usd"),
+        )
+        .orderBy(asc("Buyer_ID"), asc("shipment_month"))
+    )
+
+
 # DuckDB SQL over the raw tables stating what each report returns; the tests compare against it.
 
 _MADE_SQL = """
@@ -222,3 +242,12 @@ SELECT Order_ID, COUNT(DISTINCT Last_Updated) AS version_count, MIN(Last_Updated
        lower(trim(arg_max(Order_Status, Last_Updated), ' ')) AS status_changed
 FROM order_master GROUP BY Order_ID
 """
+
+BUYER_ORDER_BOOK_SQL = f"""
+WITH o AS ({_CURRENT_ORDERS_SQL})
+SELECT Buyer_ID, CAST(date_trunc('month', Shipment_Date) AS DATE) AS shipment_month, COUNT(*) AS open_orders,
+       CAST(SUM(Order_Qty) AS BIGINT) AS open_qty,
+       CAST(round(SUM(Order_Qty * Unit_Price_USD), 2) AS DECIMAL(38,2)) AS open_value_usd
+FROM o WHERE lower(trim(Order_Status, ' ')) NOT IN ('shipped', 'cancelled')
+GROUP BY 1, 2
+"""

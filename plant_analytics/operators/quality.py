@@ -129,6 +129,27 @@ def defect_pareto(quality: DataFrame, vital_share_pct: float = 80) -> DataFrame:
     )
 
 
+def inspection_stage_yield(quality: DataFrame) -> DataFrame:
+    """Defect and reject rates per factory and inspection stage, each inspection once.
+
+    Re-sent inspections (same ``Inspection_ID``) are identical copies and are
+    counted once here, unlike the classic line reports.
+    """
+    once = quality.dropDuplicates(["Inspection_ID"])
+    return (
+        once.groupBy("Factory_ID", "Inspection_Stage")
+        .agg(
+            F.count(F.lit(1)).alias("inspections"),
+            F.sum("Inspection_Qty").alias("inspected_qty"),
+            F.sum("Defect_Qty").alias("defect_qty"),
+            F.sum("Reject_Qty").alias("reject_qty"),
+        )
+        .withColumn("defect_rate_pct", pct("defect_qty", "inspected_qty"))
+        .withColumn("reject_rate_pct", pct("reject_qty", "inspected_qty"))
+        .orderBy(asc("Factory_ID"), asc("Inspection_Stage"))
+    )
+
+
 # DuckDB SQL over the raw tables stating what each report returns; the tests compare against it.
 
 OVERALL_DEFECT_RATE_SQL = f"""
@@ -195,3 +216,12 @@ SELECT defect_type, total_defect_qty, pareto_rank, {pct_sql("total_defect_qty",
        coalesce({pct_compare_sql("cum - total_defect_qty", "grand", "<", 80)}, false) AS vital_few
 FROM r
 """
+
+INSPECTION_STAGE_YIELD_SQL = f"""
+WITH q AS (SELECT * FROM quality_data QUALIFY row_number() OVER (PARTITION BY Inspection_ID ORDER BY Entry_Time) = 1)
+SELECT Factory_ID, Inspection_Stage, COUNT(*) AS inspections, CAST(SUM(Inspection_Qty) AS BIGINT) AS inspected_qty,
+       CAST(SUM(Defect_Qty) AS BIGINT) AS defect_qty, CAST(SUM(Reject_Qty) AS BIGINT) AS reject_qty,
+       {pct_sql("SUM(Defect_Qty)", "SUM(Inspection_Qty)")} AS defect_rate_pct,
+       {pct_sql("SUM(Reject_Qty)", "SUM(Inspection_Qty)")} AS reject_rate_pct
+FROM q GROUP BY Factory_ID, Inspection_Stage
+"""

@@ -187,6 +187,26 @@ def daily_output_forecast(spark: SparkSession, root: str) -> DataFrame:
     return run_report(spark, root, "daily_output_forecast")
 
 
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return run_report(spark, root, "forecast_accuracy")
+
+
+def style_smv_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    return run_report(spark, root, "style_smv_efficiency")
+
+
+def line_capacity_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    return run_report(spark, root, "line_capacity_utilisation")
+
+
+def buyer_order_book(spark: SparkSession, root: str) -> DataFrame:
+    return run_report(spark, root, "buyer_order_book")
+
+
+def inspection_stage_yield(spark: SparkSession, root: str) -> DataFrame:
+    return run_report(spark, root, "inspection_stage_yield")
+
+
 PROFILED_SHEETS = ("line_master", "buyer_master", "style_master", "order_master")
 SHEET_KEYS = {"line_master": "Line_ID", "buyer_master": "Buyer_ID", "style_master": "Style_ID",
               "order_master": "Order_ID"}

@@ -14,7 +14,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plant_analytics.operators import factories, forecast, inventory, orders, production, quality, suppliers, workforce
+from plant_analytics.operators import (
+    efficiency, factories, forecast, inventory, orders, production, quality, suppliers, workforce,
+)
 from plant_analytics.sources.tables import scan_table
 
 TableReader = Callable[[SparkSession, str, str], DataFrame]
@@ -115,6 +117,11 @@ EXTENDED: tuple[Report, ...] = (
     _r(suppliers.purchase_lead_time_by_supplier, SP, "suppliers"),
     _r(workforce.workforce_vs_output, ("factory_master", "employee_master", "production_data"), "workforce"),
     _r(forecast.daily_output_forecast, P, "production"),
+    _r(forecast.forecast_accuracy, P, "production"),
+    _r(efficiency.style_smv_efficiency, ("production_data", "style_master"), "production"),
+    _r(efficiency.line_capacity_utilisation, ("production_data", "line_master"), "production"),
+    _r(orders.buyer_order_book, ("order_master",), "orders"),
+    _r(quality.inspection_stage_yield, Q, "quality"),
 )
 
 REPORTS: dict[str, Report] = {r.name: r for r in (*CLASSIC, *EXTENDED)}

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from plant_analytics.operators import factories, inventory, orders, production, quality, suppliers, workforce
+from plant_analytics.operators import (
+    efficiency, factories, inventory, orders, production, quality, suppliers, workforce,
+)
 from plant_analytics.plans import jobs
 from tests.frames import assert_same_rows, duckdb_over
 
@@ -64,6 +66,10 @@ DUCKDB_SQL = {
     "department_headcount": workforce.DEPARTMENT_HEADCOUNT_SQL,
     "workforce_shortages": workforce.WORKFORCE_SHORTAGES_SQL,
     "workforce_vs_output": workforce.WORKFORCE_VS_OUTPUT_SQL,
+    "style_smv_efficiency": efficiency.STYLE_SMV_EFFICIENCY_SQL,
+    "line_capacity_utilisation": efficiency.LINE_CAPACITY_UTILISATION_SQL,
+    "buyer_order_book": orders.BUYER_ORDER_BOOK_SQL,
+    "inspection_stage_yield": quality.INSPECTION_STAGE_YIELD_SQL,
 }
 
 
