@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from plant_analytics.operators.current import latest_rows, merge_latest
 from plant_analytics.schemas import PRODUCTION_DATA
-from plant_analytics.sources.store import NothingPublished, append_increment, publish, read_current, read_increments
+from plant_analytics.sources.store import (
+    NothingPublished, append_increment, high_mark, publish, read_current, read_increments,
+)
 
 CURATED = "production_curated"
 
@@ -36,15 +38,15 @@ def load_new_entries(raw: DataFrame, root: str) -> int:
     (same run, later entry) are new rows and kept.
     """
     spark = raw.sparkSession
-    loaded = curated_production(spark, root)
-    mark = loaded.agg(F.max("Entry_Time").alias("m")).collect()[0]["m"]
+    # The high-water mark comes from the commit log, not from a scan of the curated table.
+    mark = high_mark(spark, root, CURATED)
     fresh = raw.select(*PRODUCTION_DATA.fieldNames())
     if mark is not None:
         fresh = fresh.where(F.col("Entry_Time") >= F.lit(mark))
-        at_mark = loaded.where(F.col("Entry_Time") >= F.lit(mark)).select("Run_ID", "Entry_Time")
-        fresh = fresh.join(at_mark, ["Run_ID", "Entry_Time"], "left_anti")
+        at_mark = curated_production(spark, root).where(F.col("Entry_Time") >= F.lit(mark))
+        fresh = fresh.join(at_mark.select("Run_ID", "Entry_Time"), ["Run_ID", "Entry_Time"], "left_anti")
     fresh = fresh.dropDuplicates(["Run_ID", "Entry_Time"])
-    _, rows = append_increment(fresh.orderBy("Entry_Time", "Run_ID"), root, CURATED)
+    _, rows = append_increment(fresh.orderBy("Entry_Time", "Run_ID"), root, CURATED, mark_column="Entry_Time")
     return rows
 
 

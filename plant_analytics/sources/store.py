@@ -30,6 +30,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("tag", T.StringType()),
+    T.StructField("high_mark", T.TimestampType()),
 ])
 
 
@@ -50,16 +51,22 @@ def _new_folder(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _write_counted(df: DataFrame, path: str) -> int:
-    """Write ``df`` to a new folder and return its row count, observed during the write itself."""
+def _write_counted(df: DataFrame, path: str, mark_column: str | None = None) -> tuple[int, object]:
+    """Write ``df`` to a new folder; return its row count and the max of ``mark_column``,
+    both observed during the write itself rather than by another pass."""
     seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return int(seen.get["rows"])
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if mark_column:
+        metrics.append(F.max(mark_column).alias("mark"))
+    df.observe(seen, *metrics).write.mode("errorifexists").parquet(path)
+    got = seen.get
+    return int(got["rows"]), got.get("mark")
 
 
-def _commit(spark: SparkSession, root: str, name: str, path: str, rows: int, tag: str | None) -> int:
+def _commit(spark: SparkSession, root: str, name: str, path: str, rows: int, tag: str | None,
+            mark: object = None) -> int:
     now = dt.datetime.now(dt.timezone.utc)
-    entry = spark.createDataFrame([(name, path, rows, now, tag)], _COMMIT_SCHEMA)
+    entry = spark.createDataFrame([(name, path, rows, now, tag, mark)], _COMMIT_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_commits/{name}")
     return rows
 
@@ -71,7 +78,7 @@ def publish(df: DataFrame, root: str, name: str, tag: str | None = None) -> tupl
     of rows stored without a second pass over them.
     """
     path = _new_folder(root, name)
-    rows = _write_counted(df, path)
+    rows, _ = _write_counted(df, path)
     return path, _commit(df.sparkSession, root, name, path, rows, tag)
 
 
@@ -98,11 +105,22 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, root, name))
 
 
-def append_increment(df: DataFrame, root: str, name: str, tag: str | None = None) -> tuple[str, int]:
-    """Commit ``df`` as one more increment of the append-only table ``name``."""
+def append_increment(df: DataFrame, root: str, name: str, tag: str | None = None,
+                     mark_column: str | None = None) -> tuple[str, int]:
+    """Commit ``df`` as one more increment of the append-only table ``name``.
+
+    With ``mark_column`` the increment's largest value of that column is kept
+    in the commit log, so a loader finds its high-water mark without scanning
+    the table (see ``high_mark``).
+    """
     path = _new_folder(root, name)
-    rows = _write_counted(df, path)
-    return path, _commit(df.sparkSession, root, name, path, rows, tag)
+    rows, mark = _write_counted(df, path, mark_column)
+    return path, _commit(df.sparkSession, root, name, path, rows, tag, mark)
+
+
+def high_mark(spark: SparkSession, root: str, name: str):
+    """The largest mark recorded by any committed increment of ``name``, or None."""
+    return commits(spark, root, name).agg(F.max("high_mark")).first()[0]
 
 
 def read_increments(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
