@@ -207,6 +207,10 @@ def inspection_stage_yield(spark: SparkSession, root: str) -> DataFrame:
     return run_report(spark, root, "inspection_stage_yield")
 
 
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return run_report(spark, root, "orphan_references")
+
+
 PROFILED_SHEETS = ("line_master", "buyer_master", "style_master", "order_master")
 SHEET_KEYS = {"line_master": "Line_ID", "buyer_master": "Buyer_ID", "style_master": "Style_ID",
               "order_master": "Order_ID"}

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from plant_analytics.operators import (
-    efficiency, factories, forecast, inventory, orders, production, quality, suppliers, workforce,
+    efficiency, factories, forecast, integrity, inventory, orders, production, quality, suppliers, workforce,
 )
 from plant_analytics.sources.tables import scan_table
 
@@ -122,6 +122,10 @@ EXTENDED: tuple[Report, ...] = (
     _r(efficiency.line_capacity_utilisation, ("production_data", "line_master"), "production"),
     _r(orders.buyer_order_book, ("order_master",), "orders"),
     _r(quality.inspection_stage_yield, Q, "quality"),
+    _r(integrity.orphan_references, (
+        "production_data", "quality_data", "order_master", "style_master", "inventory_transaction",
+        "purchase_data", "employee_master", "line_master", "factory_master", "inventory_item_master",
+        "supplier_master", "buyer_master"), "integrity"),
 )
 
 REPORTS: dict[str, Report] = {r.name: r for r in (*CLASSIC, *EXTENDED)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from plant_analytics.operators import (
-    efficiency, factories, inventory, orders, production, quality, suppliers, workforce,
+    efficiency, factories, integrity, inventory, orders, production, quality, suppliers, workforce,
 )
 from plant_analytics.plans import jobs
 from tests.frames import assert_same_rows, duckdb_over
@@ -70,6 +70,7 @@ DUCKDB_SQL = {
     "line_capacity_utilisation": efficiency.LINE_CAPACITY_UTILISATION_SQL,
     "buyer_order_book": orders.BUYER_ORDER_BOOK_SQL,
     "inspection_stage_yield": quality.INSPECTION_STAGE_YIELD_SQL,
+    "orphan_references": integrity.ORPHAN_REFERENCES_SQL,
 }
 
 
