@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plant_analytics.functions import asc, clean_label, desc, limit_value, pct, raw_pct
+from plant_analytics.functions import asc, clean_label, desc, limit_value, once_per_key, pct, raw_pct
 from plant_analytics.functions.sql import pct_compare_sql, pct_sql
 
 
@@ -135,7 +135,9 @@ def inspection_stage_yield(quality: DataFrame) -> DataFrame:
     Re-sent inspections (same ``Inspection_ID``) are identical copies and are
     counted once here, unlike the classic line reports.
     """
-    once = quality.dropDuplicates(["Inspection_ID"])
+    once = once_per_key(
+        quality, ["Inspection_ID"], ["Factory_ID", "Inspection_Stage", "Inspection_Qty", "Defect_Qty", "Reject_Qty"]
+    )
     return (
         once.groupBy("Factory_ID", "Inspection_Stage")
         .agg(
