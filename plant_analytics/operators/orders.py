@@ -79,7 +79,9 @@ def orders_due_not_produced(orders: DataFrame, production: DataFrame, as_of: dt.
                             horizon_days: int = 30) -> DataFrame:
     """Open current orders shipping within ``horizon_days`` of ``as_of`` whose production is short."""
     start = F.to_date(F.lit(str(as_of)))
-    current = current_orders(orders).where(
+    current = current_orders(
+        orders, ["Order_ID", "Style_ID", "Order_Qty", "Shipment_Date", "Order_Status"]
+    ).where(
         (F.col("Shipment_Date") >= start)
         & (F.col("Shipment_Date") <= F.date_add(start, horizon_days))
         & ~clean_label("Order_Status").isin("shipped", "cancelled")
@@ -111,11 +113,11 @@ def order_production_timeline(orders: DataFrame, production: DataFrame) -> DataF
             F.min("Production_Date").alias("first_production_date"),
             F.max("Production_Date").alias("last_production_date"),
             F.count_distinct("Production_Date").alias("production_days"),
-            F.count_distinct("Run_ID").alias("run_count"),
+            F.count(F.lit(1)).alias("run_count"),
             F.sum("Actual_Qty").alias("made_qty"),
         )
     )
-    current = current_orders(orders).select("Order_ID", "Ex_Factory_Date")
+    current = current_orders(orders, ["Order_ID", "Ex_Factory_Date"])
     return (
         current.join(runs, "Order_ID", "inner")
         .select(
@@ -148,7 +150,9 @@ def buyer_order_book(orders: DataFrame) -> DataFrame:
     the status. ``open_value_usd`` is quantity times unit price, rounded to
     cents halves away from zero.
     """
-    current = current_orders(orders).where(~clean_label("Order_Status").isin("shipped", "cancelled"))
+    current = current_orders(
+        orders, ["Order_ID", "Buyer_ID", "Shipment_Date", "Order_Status", "Order_Qty", "Unit_Price_USD"]
+    ).where(~clean_label("Order_Status").isin("shipped", "cancelled"))
     return (
         current.groupBy("Buyer_ID", F.trunc("Shipment_Date", "month").alias("shipment_month"))
         .agg(
