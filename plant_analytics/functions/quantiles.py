@@ -4,7 +4,7 @@
 aggregation buffer, which does not survive a column of billions of distinct
 values. Here the column is reduced to (value, count) pairs, range-partitioned
 by value, and each partition's rank offset comes from a prefix sum over the
-per-partition totals, a table with one row per partition. Each value then
+per-partition totals, a table with one row per partition (``sum_before``). Each value then
 knows the interval of ranks it covers, and the order statistics at the wanted
 ranks are picked with one aggregation. Quartiles interpolate linearly between
 the order statistics at ``q * (n - 1)``, as pandas does.
@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plant_analytics.functions.prefix import sum_before
+
 
 def rank_intervals(values: DataFrame, column: str, partitions: int, by: Sequence[str] = ()) -> DataFrame:
     """Distinct non-NULL values of ``column`` per ``by`` group, with ``_start`` (0-based first rank),
@@ -27,22 +29,8 @@ def rank_intervals(values: DataFrame, column: str, partitions: int, by: Sequence
     """
     keys = list(by)
     counts = values.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(partitions, *keys, column).withColumn("_pid", F.spark_partition_id())
-    totals = ranged.groupBy(*keys, "_pid").agg(F.sum("_n").alias("_part"))
-    group = Window.partitionBy(*keys)
-    offsets = totals.select(
-        *keys, "_pid",
-        (F.sum("_part").over(group.orderBy("_pid")) - F.col("_part")).alias("_offset"),
-        F.sum("_part").over(group).alias("_total"),
-    )
-    within = Window.partitionBy(*keys, "_pid").orderBy(column).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return (
-        ranged.withColumn("_before", F.sum("_n").over(within) - F.col("_n"))
-        .join(F.broadcast(offsets), [*keys, "_pid"])
-        .select(*keys, column, "_n", (F.col("_offset") + F.col("_before")).alias("_start"), "_total")
-    )
+    ranked = sum_before(counts, keys, [F.col(column)], "_n", partitions, broadcast_offsets=True)
+    return ranked.select(*keys, column, "_n", F.col("_before").alias("_start"), F.col("_group_total").alias("_total"))
 
 
 def _value_at(rank: Column, column: str) -> Column:
