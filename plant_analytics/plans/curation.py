@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plant_analytics.functions import once_per_key
 from plant_analytics.operators.current import latest_rows, merge_latest
 from plant_analytics.schemas import PRODUCTION_DATA
 from plant_analytics.sources.store import (
@@ -45,7 +46,7 @@ def load_new_entries(raw: DataFrame, root: str) -> int:
         fresh = fresh.where(F.col("Entry_Time") >= F.lit(mark))
         at_mark = curated_production(spark, root).where(F.col("Entry_Time") >= F.lit(mark))
         fresh = fresh.join(at_mark.select("Run_ID", "Entry_Time"), ["Run_ID", "Entry_Time"], "left_anti")
-    fresh = fresh.dropDuplicates(["Run_ID", "Entry_Time"])
+    fresh = once_per_key(fresh, ["Run_ID", "Entry_Time"], fresh.columns)
     _, rows = append_increment(fresh.orderBy("Entry_Time", "Run_ID"), root, CURATED, mark_column="Entry_Time")
     return rows
 
@@ -74,7 +75,7 @@ def classify_production(production: DataFrame, lines: DataFrame, orders: DataFra
     """Production rows (copies collapsed) with ``reason``: the first failed rule, or NULL when valid."""
     known_lines = lines.select("Factory_ID", "Line_ID").distinct().withColumn("_line_ok", F.lit(True))
     known_orders = orders.select("Order_ID").distinct().withColumn("_order_ok", F.lit(True))
-    rows = production.dropDuplicates(["Run_ID", "Entry_Time"])
+    rows = once_per_key(production, ["Run_ID", "Entry_Time"], production.columns)
     checked = rows.join(known_lines, ["Factory_ID", "Line_ID"], "left").join(known_orders, "Order_ID", "left")
     quantities = ["Target_Qty", "Plan_Qty", "Actual_Qty", "Reject_Qty", "Alter_Qty"]
     negative = F.lit(False)
