@@ -89,6 +89,10 @@ def flag_duplicate_rows(df: DataFrame, order_by: Sequence[str] = ()) -> DataFram
     tag, the first tag of each set is found by a grouped ``min_by`` (partially
     aggregated before the shuffle, so a huge set costs no more than a small
     one), and rows are matched back on the tag, which is unique.
+
+    The tag is ``monotonically_increasing_id``, read twice, so ``df`` must
+    yield its rows in a reproducible order: a table scan does. Checkpoint a
+    frame that comes straight out of a shuffle before flagging it.
     """
     compared = [c for c in df.columns if c not in set(order_by)]
     tagged = df.withColumn("_tag", F.monotonically_increasing_id())
