@@ -115,21 +115,38 @@ def stream_line_defect_rates(spark: SparkSession, landing: str, checkpoint: str,
 def stream_stock_on_hand(spark: SparkSession, landing: str, items_root: str, checkpoint: str, out_root: str,
                          available_now: bool = True, pattern: str | None = None,
                          files_per_batch: int | None = None) -> StreamingQuery:
-    """Posted stock and its value per item while ledger movements arrive; the item master is static.
-
-    Posted movements join the item master row by row (a stream-static join,
-    broadcast when the master is small enough by Spark's size estimate), so an
-    item entered twice counts its movements twice, as the batch report does.
+    """Posted stock and its value per item while ledger movements arrive.
+
+    The streaming state holds one row per ``Item_ID`` (net quantity and value,
+    partially aggregated before each shuffle), so the main thread item's many
+    movements never meet the item master row by row. After each micro-batch
+    that per-item table is joined to the item master and published; an item
+    entered twice in the master counts its movements twice, as the batch
+    report does.
     """
     items = scan_table(spark, items_root, "inventory_item_master").select("Item_ID", "Item_Name")
     moves = sheet_stream(spark, landing, "inventory_transaction", pattern, files_per_batch)
-    posted = moves.where(F.col("Transaction_Status") == "Posted").select("Item_ID", "Quantity", "Unit_Cost_USD")
-    stock = (
-        posted.join(items, "Item_ID", "inner")
-        .groupBy("Item_ID", "Item_Name")
-        .agg(
-            F.sum("Quantity").cast("decimal(38,4)").alias("current_stock_qty"),
-            round_money(F.sum(F.col("Quantity") * F.col("Unit_Cost_USD")), 2).alias("total_stock_value"),
+    per_item = (
+        moves.where(F.col("Transaction_Status") == "Posted")
+        .groupBy("Item_ID")
+        .agg(F.sum("Quantity").alias("_qty"), F.sum(F.col("Quantity") * F.col("Unit_Cost_USD")).alias("_value"))
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stock = (
+            batch.join(items, "Item_ID", "inner")
+            .groupBy("Item_ID", "Item_Name")
+            .agg(
+                F.sum("_qty").cast("decimal(38,4)").alias("current_stock_qty"),
+                round_money(F.sum("_value"), 2).alias("total_stock_value"),
+            )
         )
+        publish(stock, out_root, "stock_on_hand", tag=str(batch_id))
+
+    writer = (
+        per_item.writeStream.outputMode("complete")
+        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/stock_on_hand")
+        .foreachBatch(write)
     )
-    return _start(stock, checkpoint, out_root, "stock_on_hand", available_now)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
