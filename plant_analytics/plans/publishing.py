@@ -46,7 +46,7 @@ def _concurrently(tasks: Iterable[Callable[[], tuple]], workers: int) -> list[tu
 
 
 def load_mis_tables(spark: SparkSession, source_root: str, out_root: str,
-                    tables: Iterable[str] = tuple(TABLES), fmt: str = "parquet", workers: int = 4) -> DataFrame:
+                    tables: Iterable[str] = tuple(TABLES), fmt: str = "parquet", workers: int = 8) -> DataFrame:
     """Check and load each raw sheet with its declared types into a named table under ``out_root``.
 
     Rows are copied unchanged (repeats, NULLs and odd labels included); a
@@ -72,7 +72,7 @@ def load_mis_tables(spark: SparkSession, source_root: str, out_root: str,
 
 
 def publish_report_views(spark: SparkSession, tables_root: str, out_root: str,
-                         reader=scan_table, workers: int = 4) -> DataFrame:
+                         reader=scan_table, workers: int = 8) -> DataFrame:
     """Create or replace the dashboard views ``v_<report>`` and write each one's rows as a table.
 
     The views stay lazy: reading one recomputes it over the current tables.
@@ -88,7 +88,7 @@ def publish_report_views(spark: SparkSession, tables_root: str, out_root: str,
 
 
 def run_report_pack(spark: SparkSession, tables_root: str, out_root: str, reader=scan_table,
-                    workers: int = 4) -> DataFrame:
+                    workers: int = 8) -> DataFrame:
     """Run the forty management reports and write each one's rows into its own table.
 
     Reports are independent, so they are submitted from ``workers`` threads
