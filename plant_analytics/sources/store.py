@@ -82,11 +82,24 @@ def publish(df: DataFrame, root: str, name: str, tag: str | None = None) -> tupl
     return path, _commit(df.sparkSession, root, name, path, rows, tag)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it.
+
+    Checking first keeps a missing log from failing a query, which Spark would
+    otherwise report through its query listeners."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def commits(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The commit log of table ``name`` (one row per committed version or increment)."""
+    log = f"{root.rstrip('/')}/_commits/{name}"
+    if not _exists(spark, log):
+        return spark.createDataFrame([], _COMMIT_SCHEMA)
     try:
-        return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/_commits/{name}")
-    except Exception as exc:  # the log folder does not exist yet
+        return spark.read.schema(_COMMIT_SCHEMA).parquet(log)
+    except Exception as exc:  # the log folder vanished between the check and the read
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], _COMMIT_SCHEMA)
         raise
