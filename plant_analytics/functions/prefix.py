@@ -21,20 +21,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sum_before(df: DataFrame, group: Sequence[str], order: Sequence[Column], value: str, partitions: int,
-               broadcast_offsets: bool = False) -> DataFrame:
+def sum_before(df: DataFrame, group: Sequence[str], order: Sequence[Column], value: str,
+               partitions: int | None = None, broadcast_offsets: bool = False) -> DataFrame:
     """``df`` with ``_before`` (sum of ``value`` over the earlier rows of the same group in ``order``)
     and ``_group_total`` (sum over the whole group).
 
     ``order`` must be a total order within each group (end it with a unique
     column), or tied rows split across partitions would get arbitrary sums.
     Set ``broadcast_offsets`` only when the number of groups is bounded.
+    Without ``partitions`` the range exchange starts from the session's
+    shuffle partition count and adaptive execution merges neighbouring small
+    ranges, which keeps the slices contiguous while a small input does not
+    write thousands of tiny files.
     """
     keys = list(group)
     # The slice ids are checkpointed: the per-slice sums and the rows must see the same
     # range bounds, and bounds sampled again on recomputation could differ.
-    ranged = df.repartitionByRange(partitions, *[F.col(k) for k in keys], *order) \
-        .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    by = [*[F.col(k) for k in keys], *order]
+    ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
+    ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     slices = ranged.groupBy(*keys, "_pid").agg(F.sum(value).alias("_slice"))
     whole = Window.partitionBy(*keys)
     offsets = slices.select(

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from plant_analytics.functions.prefix import sum_before
 
 
-def rank_intervals(values: DataFrame, column: str, partitions: int, by: Sequence[str] = ()) -> DataFrame:
+def rank_intervals(values: DataFrame, column: str, partitions: int | None = None,
+                   by: Sequence[str] = ()) -> DataFrame:
     """Distinct non-NULL values of ``column`` per ``by`` group, with ``_start`` (0-based first rank),
     ``_n`` (copies of the value) and ``_total`` (values in the group).
 
     The offsets table has one row per (range partition, group), so broadcasting
-    it is bounded by the partition count times the number of groups.
+    it is bounded by the partition count times the number of groups. Without
+    ``partitions`` adaptive execution sizes the range partitions.
     """
     keys = list(by)
     counts = values.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_n"))
@@ -54,7 +56,7 @@ def exact_quantile_columns(column: str, qs: Sequence[float]) -> list[Column]:
     return out
 
 
-def exact_quantiles(values: DataFrame, column: str, qs: Sequence[float], partitions: int,
+def exact_quantiles(values: DataFrame, column: str, qs: Sequence[float], partitions: int | None = None,
                     by: Sequence[str] = ()) -> DataFrame:
     """Per ``by`` group, columns ``_q0 .. _qk``: linearly interpolated exact quantiles of ``column``."""
     intervals = rank_intervals(values, column, partitions, by)

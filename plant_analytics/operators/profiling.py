@@ -29,10 +29,6 @@ def _present(field: T.StructField) -> Column:
     return c
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def table_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row and column count of each named table, one row per table."""
     parts = [
@@ -151,7 +147,7 @@ def _describe(df: DataFrame, fields: Sequence[T.StructField], value: callable, w
         stats.append(F.stddev_samp("v").alias("std"))
     moments = long.groupBy("column_name").agg(*stats)
     if exact:
-        quart = rank_intervals(long, "v", _partitions(df), by=["column_name"]).groupBy("column_name").agg(
+        quart = rank_intervals(long, "v", by=["column_name"]).groupBy("column_name").agg(
             *exact_quantile_columns("v", [0.25, 0.5, 0.75])
         )
     else:

@@ -29,3 +29,14 @@ def test_sum_before_matches_cumulative_sum_with_a_hot_group(spark):
         .select(F.spark_partition_id().alias("p")).distinct().count()
     assert spread > 1
     assert slices.count() == len(rows)
+
+
+def test_sum_before_with_adaptive_partition_count(spark):
+    rows = [("hot", i, i % 5 - 1) for i in range(3000)] + [("cold", i, 2) for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, pos int, v int")
+    got = {(r["g"], r["pos"]): r["_before"] for r in sum_before(df, ["g"], [F.col("pos")], "v").collect()}
+    for g in ("hot", "cold"):
+        before = 0
+        for _, pos, v in sorted(r for r in rows if r[0] == g):
+            assert got[(g, pos)] == before, (g, pos)
+            before += v
