@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plant_analytics.functions import asc, clean_label, desc, pct
+from plant_analytics.functions import asc, clean_label, desc, once_per_key, pct
 from plant_analytics.functions.sql import pct_sql
 from plant_analytics.operators.current import current_orders, latest_rows
 
@@ -131,8 +131,10 @@ def order_production_timeline(orders: DataFrame, production: DataFrame) -> DataF
 
 def order_status_history(orders: DataFrame) -> DataFrame:
     """Per order: versions, first and current status, and whether the status changed."""
-    history = orders.groupBy("Order_ID").agg(
-        F.count_distinct("Last_Updated").alias("version_count"),
+    # Rows sharing (Order_ID, Last_Updated) are copies, so after dropping them each row is one version.
+    versions = once_per_key(orders, ["Order_ID", "Last_Updated"], ["Order_Status"])
+    history = versions.groupBy("Order_ID").agg(
+        F.count(F.lit(1)).alias("version_count"),
         F.min("Last_Updated").alias("first_updated"),
         F.max("Last_Updated").alias("last_updated"),
         F.min_by("Order_Status", "Last_Updated").alias("first_status"),
