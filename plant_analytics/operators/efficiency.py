@@ -27,8 +27,9 @@ LINE = ["Factory_ID", "Line_ID"]
 
 
 def _single_value(df: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
+    # One known value exactly when the smallest and largest non-NULL values agree.
     return df.groupBy(*keys).agg(
-        F.when(F.count_distinct(column) == 1, F.max(column)).alias(alias)
+        F.when(F.min(column) == F.max(column), F.max(column)).alias(alias)
     ).where(F.col(alias).isNotNull())
 
 
