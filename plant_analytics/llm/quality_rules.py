@@ -258,6 +258,14 @@ def judge(docs: DataFrame, labels: DataFrame, min_words: int = 20, max_repeat_pe
     ).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
+def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that a learned rule rejects. Rows without a ``doc_id`` stay."""
+    features = kept(with_features(text_statistics(docs)))
+    rules = learn_decision_list(features, labels)
+    gone = features.where(rejected_by(rules).isNotNull()).select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+
+
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and keep-or-reject verdict of every document."""
     return judge(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -29,7 +29,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
-            yield batch.slice(start, stop - start)
+            # Copied, not sliced: the string kernels used here misread arrays that start at an offset.
+            yield batch.take(pa.array(np.arange(start, stop)))
             start = stop
 
 
@@ -69,7 +70,7 @@ def shingles(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     rolled = rolling(hashes, width)
     for a, b in zip(starts[:-1], starts[1:]):
         if b - a >= width:
-            yield np.unique(rolled[a:b - width + 1])
+            yield distinct(rolled[a:b - width + 1])
         else:
             yield rolling(hashes[a:b], b - a) if b > a else hashes[:0]
 
@@ -84,3 +85,11 @@ def rolling(hashes: np.ndarray, width: int) -> np.ndarray:
         total = (total + hashes[k:k + n]) * _STEP
         total ^= total >> np.uint64(32)
     return mixed(total)
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The distinct values in order (a plain sort is several times as fast as ``numpy.unique`` here)."""
+    x = np.sort(hashes)
+    first = np.ones(len(x), bool)
+    np.not_equal(x[1:], x[:-1], out=first[1:])
+    return x[first]
