@@ -189,7 +189,7 @@ class Tagger:
         return scores, spans
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, toxic: int = 800, clean: int = 1600, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, toxic: int = 500, clean: int = 1000, threshold: float = 0.5) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (the chance of being toxic), ``predicted`` and the toxic ``spans``.
 
     The tagger learns from at most ``toxic`` and ``clean`` documents of the two labels.
