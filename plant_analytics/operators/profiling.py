@@ -122,39 +122,39 @@ def date_type_check(df: DataFrame, column: str) -> DataFrame:
     if isinstance(dtype, _TEMPORAL):
         invalid = F.lit(0).cast("bigint")
     else:
-        invalid = F.count_if(c.isNotNull() & c.cast("string").try_cast("date").isNull())
+        text = c.cast("string")
+        invalid = F.count_if(c.isNotNull() & ~(text.rlike(r"^\d{4}-\d{2}-\d{2}$") & text.try_cast("date").isNotNull()))
     return df.agg(
         F.lit(column).alias("column_name"), F.lit(dtype.simpleString()).alias("data_type"),
         F.count(c).alias("non_null_count"), invalid.alias("invalid_count"),
     )
 
 
-def _long_values(df: DataFrame, fields: Sequence[T.StructField], value: callable) -> DataFrame:
-    """One row per (column, value) for the given columns, missing values dropped."""
-    cells = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), value(f).alias("v")) for f in fields
-    ])
-    return df.select(F.inline(cells)).where(F.col("v").isNotNull())
-
+def _describe(df: DataFrame, fields: Sequence[T.StructField], value: callable, exact: bool, accuracy: int) -> DataFrame:
+    """A row per column, also for columns without values.
 
-def _describe(df: DataFrame, fields: Sequence[T.StructField], value: callable, with_std: bool,
-              exact: bool, accuracy: int) -> DataFrame:
-    long = _long_values(df, fields, value)
-    stats = [
-        F.count("v").alias("count"), F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max"),
-    ]
-    if with_std:
-        stats.append(F.stddev_samp("v").alias("std"))
-    moments = long.groupBy("column_name").agg(*stats)
-    if exact:
-        quart = rank_intervals(long, "v", by=["column_name"]).groupBy("column_name").agg(
-            *exact_quantile_columns("v", [0.25, 0.5, 0.75])
-        )
-    else:
-        quart = long.groupBy("column_name").agg(
-            F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("_q")
-        ).select("column_name", *[F.col("_q")[i].alias(f"_q{i}") for i in range(3)])
-    return moments.join(quart, "column_name", "left")
+    All figures but the exact quartiles come from one aggregation over the columns as they stand.
+    """
+    quarters = [0.25, 0.5, 0.75]
+    stats = []
+    for i, f in enumerate(fields):
+        v = value(f)
+        stats += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_mean{i}"), F.stddev_samp(v).alias(f"_std{i}"),
+                  F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}")]
+        if not exact:
+            stats.append(F.percentile_approx(v, quarters, accuracy).alias(f"_q{i}"))
+    rows = [F.struct(
+        F.lit(f.name).alias("column_name"), F.col(f"_n{i}").alias("count"), F.col(f"_mean{i}").alias("mean"),
+        F.col(f"_std{i}").alias("std"), F.col(f"_min{i}").alias("min"), F.col(f"_max{i}").alias("max"),
+        *([] if exact else [F.col(f"_q{i}")[k].alias(f"_q{k}") for k in range(3)]),
+    ) for i, f in enumerate(fields)]
+    described = df.agg(*stats).select(F.inline(F.array(*rows)))
+    if not exact:
+        return described
+    cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), value(f).alias("v")) for f in fields])
+    long = df.select(F.inline(cells)).where(F.col("v").isNotNull())
+    quartiles = rank_intervals(long, "v", by=["column_name"]).groupBy("column_name").agg(*exact_quantile_columns("v", quarters))
+    return described.join(quartiles, "column_name", "left")
 
 
 def describe_numeric(df: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
@@ -165,7 +165,7 @@ def describe_numeric(df: DataFrame, exact: bool = True, accuracy: int = 10000) -
     of the right rank.
     """
     fields = [f for f in df.schema.fields if isinstance(f.dataType, _NUMERIC)]
-    described = _describe(df, fields, lambda f: _present(f).cast("double"), True, exact, accuracy)
+    described = _describe(df, fields, lambda f: _present(f).cast("double"), exact, accuracy)
     names = [f.name for f in fields]
     return described.select(
         "column_name", "count", "mean", "std", "min",
@@ -193,7 +193,7 @@ def describe_dates(df: DataFrame, exact: bool = True, accuracy: int = 10000) ->
     Mean and quartiles are rounded to the whole second; dates count as midnight UTC.
     """
     fields = [f for f in df.schema.fields if isinstance(f.dataType, _TEMPORAL)]
-    described = _describe(df, fields, _micros, False, exact, accuracy)
+    described = _describe(df, fields, _micros, exact, accuracy)
     names = [f.name for f in fields]
     return described.select(
         "column_name", "count",
@@ -270,12 +270,16 @@ def approx_line_output_quantiles(production: DataFrame, accuracy: int = 10000) -
     )
 
 
-def approx_distinct_styles_by_factory_month(production: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Runs and approximate distinct styles per factory and calendar month (HyperLogLog++)."""
+def approx_distinct_styles_by_factory_month(production: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Runs and approximate distinct styles per factory and calendar month.
+
+    The sketch has 2 to the power of ``log_buckets`` buckets and is exact for small counts.
+    """
     return (
         production.withColumn("production_month", F.trunc("Production_Date", "month"))
         .groupBy("production_month", "Factory_ID")
-        .agg(F.count(F.lit(1)).alias("runs"), F.approx_count_distinct("Style_ID", rsd).alias("distinct_styles"))
+        .agg(F.count(F.lit(1)).alias("runs"), 
+             F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("Style_ID", log_buckets)), F.lit(0)).alias("distinct_styles"))
     )
 
 

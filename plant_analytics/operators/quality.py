@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plant_analytics.functions import asc, clean_label, desc, limit_value, once_per_key, pct, raw_pct
 from plant_analytics.functions.sql import pct_compare_sql, pct_sql
+from plant_analytics.operators.current import latest_rows
 
 
 def overall_defect_rate(quality: DataFrame) -> DataFrame:
@@ -152,6 +153,26 @@ def inspection_stage_yield(quality: DataFrame) -> DataFrame:
     )
 
 
+def volume_quality_correlation(production: DataFrame, quality: DataFrame) -> DataFrame:
+    """Whether busy days bring more defects: per line the correlation of daily output and defect rate.
+
+    Runs count once at their latest entry and inspections once; rows without
+    quantities are left out. NULL where a line has one day only or no variation.
+    """
+    line = ["Factory_ID", "Line_ID"]
+    made = latest_rows(production, "Run_ID", "Entry_Time", ["Run_ID", "Entry_Time", *line, "Production_Date", "Actual_Qty"]) \
+        .where(F.col("Actual_Qty").isNotNull()).groupBy(*line, F.col("Production_Date").alias("day")).agg(F.sum("Actual_Qty").cast("double").alias("output"))
+    seen = once_per_key(quality, ["Inspection_ID"], ["Inspection_ID", *line, "Inspection_Date", "Inspection_Qty", "Defect_Qty"]) \
+        .where(F.col("Inspection_Qty").isNotNull() & F.col("Defect_Qty").isNotNull()) \
+        .groupBy(*line, F.col("Inspection_Date").alias("day")).agg(F.sum("Inspection_Qty").alias("_seen"), F.sum("Defect_Qty").alias("_bad")) \
+        .where("_seen > 0").select(*[F.col(c).alias(f"_{c}") for c in (*line, "day")], (F.col("_bad") / F.col("_seen")).alias("rate"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*line, "day")]
+    varied = (F.min("output") < F.max("output")) & (F.min("rate") < F.max("rate"))
+    return made.join(seen, same).groupBy(*line).agg(
+        F.count(F.lit(1)).alias("compared_days"), F.when(varied, F.corr("output", "rate")).alias("correlation"))
+
+
+
 # DuckDB SQL over the raw tables stating what each report returns; the tests compare against it.
 
 OVERALL_DEFECT_RATE_SQL = f"""

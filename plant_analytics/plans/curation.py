@@ -74,9 +74,8 @@ QUARANTINE_RULES = ("missing_quantity", "negative_quantity", "unknown_line", "un
 def classify_production(production: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Production rows (copies collapsed) with ``reason``: the first failed rule, or NULL when valid."""
     known_lines = lines.select("Factory_ID", "Line_ID").distinct().withColumn("_line_ok", F.lit(True))
-    known_orders = orders.select("Order_ID").distinct().withColumn("_order_ok", F.lit(True))
     rows = once_per_key(production, ["Run_ID", "Entry_Time"], production.columns)
-    checked = rows.join(known_lines, ["Factory_ID", "Line_ID"], "left").join(known_orders, "Order_ID", "left")
+    checked = rows.join(known_lines, ["Factory_ID", "Line_ID"], "left")
     quantities = ["Target_Qty", "Plan_Qty", "Actual_Qty", "Reject_Qty", "Alter_Qty"]
     negative = F.lit(False)
     for q in quantities:
@@ -85,9 +84,15 @@ def classify_production(production: DataFrame, lines: DataFrame, orders: DataFra
         F.when(F.col("Target_Qty").isNull() | F.col("Actual_Qty").isNull(), F.lit("missing_quantity"))
         .when(negative, F.lit("negative_quantity"))
         .when(F.col("_line_ok").isNull(), F.lit("unknown_line"))
-        .when(F.col("_order_ok").isNull(), F.lit("unknown_order"))
     )
-    return checked.withColumn("reason", reason).select(*production.columns, "reason")
+    judged = checked.withColumn("reason", reason).select(*production.columns, "reason")
+    # Semi and anti joins against the plain order sheet let adaptive execution split the rows of a very large order.
+    valid, known = judged.where(F.col("reason").isNull()), orders.select("Order_ID")
+    return (
+        judged.where(F.col("reason").isNotNull())
+        .unionByName(valid.join(known, "Order_ID", "left_semi"))
+        .unionByName(valid.join(known, "Order_ID", "left_anti").withColumn("reason", F.lit("unknown_order")))
+    )
 
 
 def quarantine_production(production: DataFrame, lines: DataFrame, orders: DataFrame, root: str) -> DataFrame:

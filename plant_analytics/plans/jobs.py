@@ -149,6 +149,9 @@ def overtime_by_factory_month(spark: SparkSession, root: str) -> DataFrame:
 def line_style_defect_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return run_report(spark, root, "line_style_defect_breakdown")
 
+def volume_quality_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return run_report(spark, root, "volume_quality_correlation")
+
 def defect_pareto(spark: SparkSession, root: str) -> DataFrame:
     return run_report(spark, root, "defect_pareto")
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from plant_analytics.plans.reports import CLASSIC, VIEW_REPORTS, resolve, run_report
+from plant_analytics.plans.reports import CLASSIC, PACK_DATED, VIEW_REPORTS, resolve, run_report
 from plant_analytics.schemas import TABLES, schema_of
 from plant_analytics.sources.store import publish, read_current, shared_root
 from plant_analytics.sources.tables import SchemaMismatch, conform, scan_table
@@ -58,7 +59,7 @@ def load_mis_tables(spark: SparkSession, source_root: str, out_root: str,
     for name in tables:
         try:
             checked.append((name, scan_table(spark, source_root, name, fmt)))
-        except SchemaMismatch as exc:
+        except (SchemaMismatch, AnalysisException) as exc:
             failures[name] = str(exc)
 
     def write(name: str, df: DataFrame) -> Callable[[], tuple]:
@@ -104,7 +105,9 @@ def run_report_pack(spark: SparkSession, tables_root: str, out_root: str, reader
 def run_report_by_name(spark: SparkSession, tables_root: str, name: str, params: Mapping[str, object] | None = None,
                        out_root: str | None = None, reader=scan_table) -> DataFrame:
     """Run one report with optional parameters and write its rows; unknown names fail before any read."""
-    resolve(name, params)
+    # The pack fixes the date of its reports; a report run by itself is as of today unless told otherwise.
+    if "as_of" in resolve(name, params)[1] and name in PACK_DATED:
+        params = {"as_of": None, **(params or {})}
     target = out_root or shared_root(spark, "reports")
     path, rows = publish(run_report(spark, tables_root, name, params, reader=reader), target, name)
     return spark.createDataFrame([(name, rows, path)], "report_name string, row_count bigint, output_path string")

@@ -54,6 +54,8 @@ E = ("employee_master",)
 # re-run on another day gives the same rows.
 PACK_AS_OF = dt.date(2026, 1, 1)
 
+PACK_DATED = ("slow_moving_items",)
+
 # The forty management reports, in the order of the pack.
 CLASSIC: tuple[Report, ...] = (
     _r(production.prod_qty_by_factory_line, P, "production"),
@@ -106,6 +108,7 @@ EXTENDED: tuple[Report, ...] = (
     _r(production.overtime_by_factory_month, P, "production"),
     _r(quality.line_style_defect_breakdown, Q, "quality"),
     _r(quality.defect_pareto, Q, "quality"),
+    _r(quality.volume_quality_correlation, ("production_data", "quality_data"), "quality"),
     _r(orders.orders_due_not_produced, OP, "orders"),
     _r(orders.order_production_timeline, OP, "orders"),
     _r(orders.order_status_history, ("order_master",), "orders"),

@@ -83,7 +83,7 @@ def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
 def stream_production_line_totals(spark: SparkSession, root: str) -> DataFrame:
     """Stream the production sheet through the running line totals and return the final totals."""
     checkpoint, out = _stream_run(spark, "stream-line-totals")
-    streams.stream_production_line_totals(spark, root, checkpoint, out, pattern="production_data.parquet") \
+    streams.stream_production_line_totals(spark, root, checkpoint, out) \
         .awaitTermination()
     return read_current(spark, out, "line_totals")
 
@@ -91,7 +91,7 @@ def stream_production_line_totals(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_line_output(spark: SparkSession, root: str) -> DataFrame:
     """Stream the production sheet through the daily on-time output and return the final figures."""
     checkpoint, out = _stream_run(spark, "stream-daily-output")
-    for query in streams.stream_daily_line_output(spark, root, checkpoint, out, pattern="production_data.parquet"):
+    for query in streams.stream_daily_line_output(spark, root, checkpoint, out):
         query.awaitTermination()
     return read_current(spark, out, "daily_line_output")
 
@@ -99,7 +99,7 @@ def stream_daily_line_output(spark: SparkSession, root: str) -> DataFrame:
 def stream_line_defect_rates(spark: SparkSession, root: str) -> DataFrame:
     """Stream the inspection sheet through the line defect rates and return the final rates."""
     checkpoint, out = _stream_run(spark, "stream-defect-rates")
-    streams.stream_line_defect_rates(spark, root, checkpoint, out, pattern="quality_data.parquet") \
+    streams.stream_line_defect_rates(spark, root, checkpoint, out) \
         .awaitTermination()
     return read_current(spark, out, "line_defect_rates")
 
@@ -107,6 +107,6 @@ def stream_line_defect_rates(spark: SparkSession, root: str) -> DataFrame:
 def stream_stock_on_hand(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stock ledger through the posted stock per item and return the final stock."""
     checkpoint, out = _stream_run(spark, "stream-stock")
-    streams.stream_stock_on_hand(spark, root, root, checkpoint, out, pattern="inventory_transaction.parquet") \
+    streams.stream_stock_on_hand(spark, root, root, checkpoint, out) \
         .awaitTermination()
     return read_current(spark, out, "stock_on_hand")

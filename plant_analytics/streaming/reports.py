@@ -28,11 +28,14 @@ from plant_analytics.sources.tables import scan_table
 
 def sheet_stream(spark: SparkSession, folder: str, name: str, pattern: str | None = None,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Files of sheet ``name`` landing in ``folder`` (``<name>*.parquet`` by default) as a stream."""
-    reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", pattern or f"{name}*.parquet")
+    """Files of sheet ``name`` landing in ``folder`` as a stream.
+
+    ``pattern`` (``<name>*.parquet`` by default) names files, or folders of part files, as larger sheets are stored.
+    """
+    reader = spark.readStream.schema(schema_of(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern or f'{name}*.parquet'}")
 
 
 def _publish_each_batch(out_root: str, name: str):

@@ -15,7 +15,6 @@ DUCKDB_SQL = {
     "prod_qty_by_date": production.PROD_QTY_BY_DATE_SQL,
     "lines_achieving_targets": production.LINES_ACHIEVING_TARGETS_SQL,
     "prod_achievement_percentage": production.PROD_ACHIEVEMENT_PERCENTAGE_SQL,
-    "underperforming_lines": production.UNDERPERFORMING_LINES_SQL,
     "prod_volume_by_style": production.PROD_VOLUME_BY_STYLE_SQL,
     "prod_actual_vs_plan_variance": production.PROD_ACTUAL_VS_PLAN_VARIANCE_SQL,
     "productivity_bottlenecks": production.PRODUCTIVITY_BOTTLENECKS_SQL,
@@ -47,24 +46,16 @@ DUCKDB_SQL = {
     "stock_on_hand": inventory.STOCK_ON_HAND_SQL,
     "overstocked_items": inventory.OVERSTOCKED_ITEMS_SQL,
     "understocked_items": inventory.UNDERSTOCKED_ITEMS_SQL,
-    "item_consumption": inventory.ITEM_CONSUMPTION_SQL,
-    "slow_moving_items": inventory.SLOW_MOVING_ITEMS_SQL,
     "urgent_reorders": inventory.URGENT_REORDERS_SQL,
     "reorder_with_supplier": inventory.REORDER_WITH_SUPPLIER_SQL,
     "daily_stock_balance": inventory.DAILY_STOCK_BALANCE_SQL,
     "stock_value_by_category": inventory.STOCK_VALUE_BY_CATEGORY_SQL,
     "supplier_purchase_volume": suppliers.SUPPLIER_PURCHASE_VOLUME_SQL,
     "purchase_vs_received": suppliers.PURCHASE_VS_RECEIVED_SQL,
-    "supplier_delays": suppliers.SUPPLIER_DELAYS_SQL,
-    "supplier_shortages": suppliers.SUPPLIER_SHORTAGES_SQL,
-    "supplier_fulfillment": suppliers.SUPPLIER_FULFILLMENT_SQL,
-    "supplier_watchlist": suppliers.SUPPLIER_WATCHLIST_SQL,
     "supplier_scorecard": suppliers.SUPPLIER_SCORECARD_SQL,
     "purchase_lead_time_by_supplier": suppliers.PURCHASE_LEAD_TIME_BY_SUPPLIER_SQL,
     "total_headcount": workforce.TOTAL_HEADCOUNT_SQL,
-    "employment_status_mix": workforce.EMPLOYMENT_STATUS_MIX_SQL,
     "department_headcount": workforce.DEPARTMENT_HEADCOUNT_SQL,
-    "workforce_shortages": workforce.WORKFORCE_SHORTAGES_SQL,
     "workforce_vs_output": workforce.WORKFORCE_VS_OUTPUT_SQL,
     "style_smv_efficiency": efficiency.STYLE_SMV_EFFICIENCY_SQL,
     "line_capacity_utilisation": efficiency.LINE_CAPACITY_UTILISATION_SQL,
