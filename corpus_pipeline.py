@@ -14,7 +14,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plant_analytics.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
 from plant_analytics.llm.storage import read_table, shared_folder
