@@ -1,13 +1,14 @@
-"""Command line: load the sheets, run the report pack, or run one report by name.
+"""Command line: load the sheets, run the report pack, or run one report or check by name.
 
     python -m plant_analytics load   --sheets DIR --out DIR
     python -m plant_analytics pack   --tables DIR --out DIR [--loaded]
     python -m plant_analytics report NAME --tables DIR [--out DIR] [--loaded] [--param key=value ...]
+    python -m plant_analytics check NAME --tables DIR --out DIR [--loaded] [--table NAME ...] [--param key=value ...]
     python -m plant_analytics list
 
 ``--loaded`` reads tables published by ``load`` instead of raw sheet files.
 Parameter values are read as integers, decimals or ISO dates when they look
-like one. Unknown report names and parameters fail before any data is read.
+like one; a check's lists of columns are separated by commas. Unknown report names and parameters fail before any data is read.
 Spark settings come from ``spark-submit`` or the environment as usual.
 """
 
@@ -18,7 +19,9 @@ import datetime as dt
 import re
 import sys
 
+from plant_analytics.plans.checks import COLUMN_LISTS, resolve_check, run_check
 from plant_analytics.plans.reports import REPORTS, resolve
+from plant_analytics.schemas import ALL_TABLES
 
 
 def _value(text: str) -> object:
@@ -57,6 +60,13 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--out")
     report.add_argument("--loaded", action="store_true")
     report.add_argument("--param", action="append", default=[])
+    check = sub.add_parser("check")
+    check.add_argument("name")
+    check.add_argument("--tables", required=True)
+    check.add_argument("--out", required=True)
+    check.add_argument("--loaded", action="store_true")
+    check.add_argument("--table", action="append")
+    check.add_argument("--param", action="append", default=[])
     sub.add_parser("list")
     args = parser.parse_args(argv)
 
@@ -66,6 +76,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "report":
         resolve(args.name, _params(args.param))
+    if args.command == "check":
+        tables = args.table or list(ALL_TABLES)
+        params = {k: v.split(",") if k in COLUMN_LISTS else v for k, v in _params(args.param).items()}
+        resolve_check(args.name, tables, params)
 
     from pyspark.sql import SparkSession
 
@@ -78,6 +92,8 @@ def main(argv: list[str] | None = None) -> int:
         result = publishing.load_mis_tables(spark, args.sheets, args.out)
     elif args.command == "pack":
         result = publishing.run_report_pack(spark, args.tables, args.out, reader=reader)
+    elif args.command == "check":
+        result = run_check(spark, args.tables, args.out, args.name, tables, params, reader)
     else:
         result = publishing.run_report_by_name(spark, args.tables, args.name, _params(args.param), args.out,
                                                reader=reader)

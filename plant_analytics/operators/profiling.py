@@ -18,6 +18,8 @@ from plant_analytics.functions.quantiles import exact_quantile_columns, rank_int
 
 _FLOATS = (T.FloatType, T.DoubleType)
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+#: Identical rows are written out again in parts of so many.
+_COPIES = 10_000
 _TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -80,8 +82,9 @@ def flag_duplicate_rows(df: DataFrame, order_by: Sequence[str] = ()) -> DataFram
     equal to NULL); ``order_by`` says which copy counts as first, otherwise one
     arbitrary copy stays unflagged.
 
-    A window over the identical rows would hold a whole set in one task, and a
-    sheet can carry one row re-sent millions of times. Instead each row gets a
+    A sheet can carry one row re-sent millions of times, so no set is held by
+    one task. Without ``order_by`` identical rows are counted and written out
+    again as often, in parts that are dealt over all tasks. With it, each row gets a
     tag, the first tag of each set is found by a grouped ``min_by`` (partially
     aggregated before the shuffle, so a huge set costs no more than a small
     one), and rows are matched back on the tag, which is unique.
@@ -90,9 +93,17 @@ def flag_duplicate_rows(df: DataFrame, order_by: Sequence[str] = ()) -> DataFram
     yield its rows in a reproducible order: a table scan does. Checkpoint a
     frame that comes straight out of a shuffle before flagging it.
     """
+    if not order_by:
+        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        # The number is stated so that adaptive execution doesn't merge these few rows, each of which becomes many.
+        parts = counted.withColumn("_part", F.explode(F.sequence(F.lit(0), F.expr(f"(_n - 1) div {_COPIES}")))) \
+            .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        within = F.explode(F.sequence(F.lit(1), F.least(F.lit(_COPIES), F.col("_n") - F.col("_part") * _COPIES)))
+        return parts.withColumn("_copy", within) \
+            .select(*df.columns, ((F.col("_part") > 0) | (F.col("_copy") > 1)).alias("is_duplicate"))
     compared = [c for c in df.columns if c not in set(order_by)]
     tagged = df.withColumn("_tag", F.monotonically_increasing_id())
-    rank = F.struct(*[F.col(c) for c in order_by], F.col("_tag")) if order_by else F.col("_tag")
+    rank = F.struct(*[F.col(c) for c in order_by], F.col("_tag"))
     firsts = tagged.groupBy(*compared).agg(F.min_by("_tag", rank).alias("_first"))
     return (
         tagged.join(firsts.select(F.col("_first").alias("_tag"), F.lit(False).alias("_is_first")), "_tag", "left")
@@ -135,6 +146,9 @@ def _describe(df: DataFrame, fields: Sequence[T.StructField], value: callable, e
 
     All figures but the exact quartiles come from one aggregation over the columns as they stand.
     """
+    if not fields:
+        return df.sparkSession.createDataFrame([], ", ".join(
+            ["column_name string", "count long", *(f"{c} double" for c in ("mean", "std", "min", "max", "_q0", "_q1", "_q2"))]))
     quarters = [0.25, 0.5, 0.75]
     stats = []
     for i, f in enumerate(fields):
@@ -170,7 +184,7 @@ def describe_numeric(df: DataFrame, exact: bool = True, accuracy: int = 10000) -
     return described.select(
         "column_name", "count", "mean", "std", "min",
         F.col("_q0").alias("p25"), F.col("_q1").alias("p50"), F.col("_q2").alias("p75"), "max",
-    ).orderBy(F.array_position(F.array(*[F.lit(n) for n in names]), F.col("column_name")))
+    ).orderBy(F.array_position(F.array(F.lit(""), *[F.lit(n) for n in names]), F.col("column_name")))
 
 
 def _micros(field: T.StructField) -> Column:
@@ -203,7 +217,7 @@ def describe_dates(df: DataFrame, exact: bool = True, accuracy: int = 10000) ->
         _to_timestamp(F.col("_q1"), True).alias("p50"),
         _to_timestamp(F.col("_q2"), True).alias("p75"),
         _to_timestamp(F.col("max"), False).alias("max"),
-    ).orderBy(F.array_position(F.array(*[F.lit(n) for n in names]), F.col("column_name")))
+    ).orderBy(F.array_position(F.array(F.lit(""), *[F.lit(n) for n in names]), F.col("column_name")))
 
 
 def profile_table(name: str, df: DataFrame, key: str) -> DataFrame:

@@ -14,6 +14,25 @@ from plant_analytics.functions import asc, clean_label, desc, limit_value, once_
 from plant_analytics.functions.sql import pct_compare_sql, pct_sql
 from plant_analytics.operators.current import latest_rows
 
+LINE_DEFECT_CONTROL_CHART_SQL = """
+WITH days AS (
+    SELECT Inspection_Date, Factory_ID, Line_ID, CAST(sum(Inspection_Qty) AS BIGINT) AS inspection_qty,
+           CAST(sum(Defect_Qty) AS BIGINT) AS defect_qty
+    FROM (SELECT * FROM quality_data QUALIFY row_number() OVER (PARTITION BY Inspection_ID) = 1)
+    WHERE Inspection_Qty IS NOT NULL AND Defect_Qty IS NOT NULL
+    GROUP BY ALL HAVING sum(Inspection_Qty) > 0
+), rates AS (
+    SELECT *, defect_qty / inspection_qty AS defect_rate,
+           sum(defect_qty) OVER line / sum(inspection_qty) OVER line AS center_rate
+    FROM days WINDOW line AS (PARTITION BY Factory_ID, Line_ID)
+), limits AS (
+    SELECT *, CASE WHEN center_rate BETWEEN 0 AND 1
+                   THEN center_rate + 3 * sqrt(center_rate * (1 - center_rate) / inspection_qty) END AS upper_limit
+    FROM rates
+)
+SELECT *, defect_rate > upper_limit AS above_limit FROM limits
+"""
+
 
 def overall_defect_rate(quality: DataFrame) -> DataFrame:
     """One row: total defects, total inspected pieces and the defect rate."""
@@ -153,6 +172,30 @@ def inspection_stage_yield(quality: DataFrame) -> DataFrame:
     )
 
 
+def line_defect_control_chart(quality: DataFrame) -> DataFrame:
+    """Daily defect rate per factory and line against the line's own upper control limit.
+
+    The limit lies three standard deviations of a share above the line's
+    overall rate, so it is wider on days with few inspected pieces. Each
+    inspection counts once, and only if it has both quantities.
+    """
+    once = once_per_key(quality, ["Inspection_ID"], ["Inspection_Date", "Factory_ID", "Line_ID", "Inspection_Qty", "Defect_Qty"])
+    days = (
+        once.where(F.col("Inspection_Qty").isNotNull() & F.col("Defect_Qty").isNotNull())
+        .groupBy("Inspection_Date", "Factory_ID", "Line_ID")
+        .agg(F.sum("Inspection_Qty").alias("inspection_qty"), F.sum("Defect_Qty").alias("defect_qty"))
+        .where("inspection_qty > 0")
+    )
+    line = Window.partitionBy("Factory_ID", "Line_ID")  # one row per day
+    n, p = F.col("inspection_qty"), F.col("center_rate")
+    return (
+        days.withColumn("defect_rate", F.col("defect_qty") / n)
+        .withColumn("center_rate", F.sum("defect_qty").over(line) / F.sum("inspection_qty").over(line))
+        .withColumn("upper_limit", F.when(p.between(0, 1), p + 3 * F.sqrt(p * (1 - p) / n)))
+        .withColumn("above_limit", F.col("defect_rate") > F.col("upper_limit"))
+    )
+
+
 def volume_quality_correlation(production: DataFrame, quality: DataFrame) -> DataFrame:
     """Whether busy days bring more defects: per line the correlation of daily output and defect rate.
 

@@ -214,6 +214,25 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     return run_report(spark, root, "orphan_references")
 
 
+def line_defect_control_chart(spark: SparkSession, root: str) -> DataFrame:
+    return run_report(spark, root, "line_defect_control_chart")
+
+def cutting_performance(spark: SparkSession, root: str) -> DataFrame:
+    return run_report(spark, root, "cutting_performance")
+
+def order_cut_to_sew_balance(spark: SparkSession, root: str) -> DataFrame:
+    return run_report(spark, root, "order_cut_to_sew_balance")
+
+def daily_line_figures(spark: SparkSession, root: str) -> DataFrame:
+    return run_report(spark, root, "daily_line_figures")
+
+def absenteeism_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return run_report(spark, root, "absenteeism_by_department")
+
+def long_absences(spark: SparkSession, root: str) -> DataFrame:
+    return run_report(spark, root, "long_absences")
+
+
 PROFILED_SHEETS = ("line_master", "buyer_master", "style_master", "order_master")
 SHEET_KEYS = {"line_master": "Line_ID", "buyer_master": "Buyer_ID", "style_master": "Style_ID",
               "order_master": "Order_ID"}

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from plant_analytics.operators import (
-    efficiency, factories, forecast, integrity, inventory, orders, production, quality, suppliers, workforce,
+    attendance, cutting, efficiency, factories, forecast, integrity, inventory, orders, production, quality, suppliers, workforce,
 )
 from plant_analytics.sources.tables import scan_table
 
@@ -125,6 +125,12 @@ EXTENDED: tuple[Report, ...] = (
     _r(efficiency.line_capacity_utilisation, ("production_data", "line_master"), "production"),
     _r(orders.buyer_order_book, ("order_master",), "orders"),
     _r(quality.inspection_stage_yield, Q, "quality"),
+    _r(quality.line_defect_control_chart, Q, "quality"),
+    _r(cutting.cutting_performance, ("cutting_data",), "production"),
+    _r(cutting.order_cut_to_sew_balance, ("order_master", "cutting_data", "production_data"), "orders"),
+    _r(cutting.daily_line_figures, ("production_data", "quality_data", "cutting_data"), "production"),
+    _r(attendance.absenteeism_by_department, ("attendance_data",), "workforce"),
+    _r(attendance.long_absences, ("attendance_data",), "workforce"),
     _r(integrity.orphan_references, (
         "production_data", "quality_data", "order_master", "style_master", "inventory_transaction",
         "purchase_data", "employee_master", "line_master", "factory_master", "inventory_item_master",

@@ -13,8 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plant_analytics.plans import curation, publishing
-from plant_analytics.sources.store import read_current, shared_root
+from plant_analytics.plans import checks, curation, publishing
+from plant_analytics.plans.reports import run_report
+from plant_analytics.sources.store import publish, read_current, shared_root
 from plant_analytics.sources.tables import scan_table
 from plant_analytics.streaming import reports as streams
 
@@ -48,6 +49,18 @@ def run_report_by_name(spark: SparkSession, root: str, name: str = "repeated_qua
     )
 
 
+def run_check_by_name(spark: SparkSession, root: str, name: str = "null_counts", **options) -> DataFrame:
+    """Write one preview or profiling check (by default the missing values) over all or some tables."""
+    return checks.run_check(spark, root, run_folder(spark, "check"), name, **options)
+
+
+def daily_line_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Write the dashboard's table of daily cutting, sewing and inspection figures per line, and return it."""
+    out = run_folder(spark, "mart")
+    publish(run_report(spark, root, "daily_line_figures"), out, "daily_line_mart")
+    return read_current(spark, out, "daily_line_mart")
+
+
 def incremental_production_load(spark: SparkSession, root: str) -> DataFrame:
     """Append the production sheet's new entries to a curated table and return the curated rows."""
     out = run_folder(spark, "curated")

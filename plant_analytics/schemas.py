@@ -1,4 +1,4 @@
-"""Declared columns and types of the twelve MIS sheets.
+"""Declared columns and types of the twelve MIS sheets and the attendance and cutting sheets.
 
 Every report reads its inputs through these schemas, so a sheet that lost a
 column or changed a type fails early with a clear message instead of giving a
@@ -89,6 +89,17 @@ EMPLOYEE_MASTER = _schema(
     ("Designation", _S), ("Employment_Status", _S), ("Join_Date", _D), ("Exit_Date", _D),
 )
 
+ATTENDANCE_DATA = _schema(
+    ("Attendance_ID", _L), ("Attendance_Date", _D), ("Employee_ID", _L), ("Factory_ID", _S), ("Department", _S),
+    ("Shift", _S), ("Attendance_Status", _S), ("In_Time", _TS), ("Out_Time", _TS), ("Entry_Time", _TS),
+)
+
+CUTTING_DATA = _schema(
+    ("Cutting_ID", _L), ("Cutting_Date", _D), ("Factory_ID", _S), ("Line_ID", _S), ("Order_ID", _L),
+    ("Style_ID", _S), ("Plan_Cut_Qty", _L), ("Cut_Qty", _L), ("Reject_Qty", _L),
+    ("Plan_Fabric_Yards", T.DecimalType(12, 2)), ("Used_Fabric_Yards", T.DecimalType(12, 2)), ("Entry_Time", _TS),
+)
+
 # Table name -> declared schema, in the order of the source workbook's sheets.
 TABLES: dict[str, T.StructType] = {
     "factory_master": FACTORY_MASTER,
@@ -105,6 +116,13 @@ TABLES: dict[str, T.StructType] = {
     "purchase_data": PURCHASE_DATA,
 }
 
+# The twelve sheets of the MIS load, and the two kept by the time office and the cutting room.
+ALL_TABLES: dict[str, T.StructType] = {
+    **TABLES,
+    "attendance_data": ATTENDANCE_DATA,
+    "cutting_data": CUTTING_DATA,
+}
+
 # Workbook sheet names of the tables, as the source workbook spells them.
 SHEET_NAMES: dict[str, str] = {
     "factory_master": "01_Factory_Master",
@@ -125,6 +143,6 @@ SHEET_NAMES: dict[str, str] = {
 def schema_of(name: str) -> T.StructType:
     """Declared schema of a table; KeyError names the known tables."""
     try:
-        return TABLES[name]
+        return ALL_TABLES[name]
     except KeyError:
-        raise KeyError(f"unknown table {name!r}; known: {', '.join(TABLES)}") from None
+        raise KeyError(f"unknown table {name!r}; known: {', '.join(ALL_TABLES)}") from None

@@ -8,10 +8,10 @@ import math
 
 import duckdb
 
-from plant_analytics.schemas import TABLES
+from plant_analytics.schemas import ALL_TABLES
 
 
-def duckdb_over(root: str, tables=tuple(TABLES)) -> duckdb.DuckDBPyConnection:
+def duckdb_over(root: str, tables=tuple(ALL_TABLES)) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in tables:
@@ -57,5 +57,5 @@ def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> None
 
 def make(spark, table: str, rows: list[dict]):
     """A small DataFrame of sheet ``table`` with the declared schema; unspecified columns are NULL."""
-    schema = TABLES[table]
+    schema = ALL_TABLES[table]
     return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)

@@ -5,12 +5,18 @@ from __future__ import annotations
 import pytest
 
 from plant_analytics.operators import (
-    efficiency, factories, integrity, inventory, orders, production, quality, suppliers, workforce,
+    attendance, cutting, efficiency, factories, integrity, inventory, orders, production, quality, suppliers, workforce,
 )
 from plant_analytics.plans import jobs
 from tests.frames import assert_same_rows, duckdb_over
 
 DUCKDB_SQL = {
+    "absenteeism_by_department": attendance.ABSENTEEISM_BY_DEPARTMENT_SQL,
+    "long_absences": attendance.LONG_ABSENCES_SQL,
+    "cutting_performance": cutting.CUTTING_PERFORMANCE_SQL,
+    "order_cut_to_sew_balance": cutting.ORDER_CUT_TO_SEW_BALANCE_SQL,
+    "daily_line_figures": cutting.DAILY_LINE_FIGURES_SQL,
+    "line_defect_control_chart": quality.LINE_DEFECT_CONTROL_CHART_SQL,
     "prod_qty_by_factory_line": production.PROD_QTY_BY_FACTORY_LINE_SQL,
     "prod_qty_by_date": production.PROD_QTY_BY_DATE_SQL,
     "lines_achieving_targets": production.LINES_ACHIEVING_TARGETS_SQL,
