@@ -10,9 +10,14 @@ hashes miss it with a chance of about one in a million. Any equal minimum hash
 makes a candidate; its containment, the share of the item's distinct shingles
 that the document has, is then counted on all shingles.
 
+Items of fewer than eight shingles are too small for the windows and are found
+by their shingles instead. A document that contains an item lacks at most m of
+its shingles, so it has one of any m + 1. The m + 1 that the fewest items share
+are looked up in every document, and no item is missed.
+
 Only documents that may hold an item are passed on, with those of their
-shingles that some item has. Tasks know the items' keys from two bitmaps of
-fixed size, so a large benchmark costs no more memory than a small one.
+shingles that some item has. Tasks know the items' keys from bitmaps of fixed
+size, so a large benchmark costs no more memory than a small one.
 
 Edge cases: NULL and empty texts and items match nothing. An item or document
 with fewer words than a shingle is one shingle of all its words, so such an
@@ -37,11 +42,13 @@ from plant_analytics.llm.words import distinct, mixed, rolling, slices, word_has
 SIGNATURE = 64
 #: The smallest size class holds items of up to this many shingles; each further one twice as many.
 SMALLEST = 16
+#: The class of items of less than half of that, which are found by shingles instead of minimum hashes.
+TINY = -1
 
 
 def size_class(n_shingles: int) -> int:
     """The number of the class for items of so many shingles."""
-    return max(0, int(np.ceil(np.log2(n_shingles / SMALLEST))))
+    return TINY if 2 * n_shingles < SMALLEST else max(0, int(np.ceil(np.log2(n_shingles / SMALLEST))))
 
 
 def keys_of(least: np.ndarray, level: int) -> np.ndarray:
@@ -61,7 +68,7 @@ def texts_in_shingles(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def signed_items(items: DataFrame, width: int) -> DataFrame:
-    """Per item its size class, distinct shingles and signature keys."""
+    """Per item its size class, distinct shingles and signature keys, of which tiny items have none."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashing = MinHash(SIGNATURE, seed=23)
@@ -71,7 +78,8 @@ def signed_items(items: DataFrame, width: int) -> DataFrame:
                 if len(found):
                     found = distinct(found)
                     level = size_class(len(found))
-                    rows.append((item, level, found.view(np.int64), keys_of(hashing.of(found), level).view(np.int64)))
+                    keys = found[:0] if level == TINY else keys_of(hashing.of(found), level)
+                    rows.append((item, level, found.view(np.int64), keys.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], kind) for k, kind in
                  enumerate((pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())))],
@@ -81,9 +89,20 @@ def signed_items(items: DataFrame, width: int) -> DataFrame:
         sign, "item_id long, level int, shingles array<long>, keys array<long>")
 
 
-def suspects(docs: DataFrame, levels: list[int], keys: np.ndarray, item_shingles: np.ndarray, width: int) -> DataFrame:
-    """Documents with a window that shares a minimum hash with some item: the keys hit, and the
-    document's shingles that some item may have. ``text_key`` tells texts apart."""
+def tiny_keys(signed: DataFrame, percent: int) -> DataFrame:
+    """``item_id`` and ``key`` for so many shingles of each tiny item that a document with ``percent`` of them has one."""
+    tiny = signed.where(F.col("level") == TINY).select("item_id", "shingles").distinct()
+    each = tiny.select("item_id", "shingles", F.explode("shingles").alias("key"))
+    shared = each.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    rarest = each.join(shared, "key").groupBy("item_id", "shingles").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
+    lacking = F.floor(F.size("keys") * (100 - percent) / 100).cast("int")
+    return rarest.select("item_id", F.explode(F.slice("keys", F.lit(1), lacking + 1)).alias("k")).select("item_id", "k.key")
+
+
+def suspects(docs: DataFrame, levels: list[int], keys: np.ndarray, tiny: np.ndarray | None, item_shingles: np.ndarray,
+             width: int) -> DataFrame:
+    """Documents that have a key of a tiny item or a window that shares a minimum hash with another item: the
+    keys hit, and the document's shingles that some item may have. ``text_key`` tells texts apart."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashing = MinHash(SIGNATURE, seed=23)
@@ -93,7 +112,8 @@ def suspects(docs: DataFrame, levels: list[int], keys: np.ndarray, item_shingles
             for k, found in enumerate(texts_in_shingles(texts, width)):
                 if not len(found):
                     continue
-                run, hits, runs = SMALLEST, [], hashing.of_runs(found, SMALLEST)
+                hits = [found[:0] if tiny is None else found[marked(tiny, slots(found))]]
+                run, runs = SMALLEST, hashing.of_runs(found, SMALLEST) if max(levels) > TINY else None
                 for level in range(max(levels) + 1):
                     if level:
                         run *= 2
@@ -126,9 +146,13 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(None).cast("long").alias("item_id"),
                            F.lit(None).cast("double").alias("containment")).where("false")
     item_keys = signed.select("item_id", F.explode("keys").alias("key"))
-    bits = bitmap(item_keys, "key")
+    bits, tiny_bits = bitmap(item_keys, "key"), None
+    if TINY in levels:
+        tiny = kept(tiny_keys(signed, percent))
+        tiny_bits = bitmap(tiny, "key")
+        item_keys = item_keys.union(tiny)
     shingle_bits = bitmap(signed.select(F.explode("shingles").alias("key")), "key")
-    found = kept(suspects(docs, levels, bits, shingle_bits, width))
+    found = kept(suspects(docs, levels, bits, tiny_bits, shingle_bits, width))
     texts = found.groupBy("text_key").agg(F.first("hits").alias("hits"), F.first("shared").alias("shared"))
     pairs = texts.select("text_key", F.explode("hits").alias("key")).join(item_keys, "key").select("text_key", "item_id").distinct()
     counted = (
