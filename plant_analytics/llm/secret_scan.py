@@ -2,14 +2,16 @@
 
 Three patterns find assignments of passwords and the like, cloud access keys
 and long hex strings. Beyond them, every long run of key characters is a
-candidate. Its encoding is inferred from its characters (hex, base 32 or base
-64), and its characters, as numbers in that encoding's alphabet, are tested
+candidate. Its encoding is inferred from its characters (hex, base 32, base 36
+or base 64), and its characters, as numbers in that encoding's alphabet, are tested
 three ways: a chi-squared test of their uniformity, a runs test about the
 alphabet's middle, and the correlation of neighbours. What people write fails
 these tests, keys pass them.
 
 The smallest of the three p-values, times three, says how well a candidate
-agrees with randomness. Short strings can hardly fail, so the candidates are
+agrees with randomness. Letters of one case may be grouped by separators, as in
+licence keys; those that a string has then count as characters of its alphabet.
+Short strings can hardly fail, so the candidates are
 judged by length class: the Benjamini-Hochberg rule marks those of a class that
 are not random, at a false-discovery rate of 5 percent, and the rest are
 secrets. Its ranks come from a histogram of p-values, so no class of
@@ -34,7 +36,9 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}"
 KINDS = ("assign", "access", "hex", "random")
+BASE16 = "0123456789ABCDEF"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+BASE36 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 #: p-values are ranked in steps of a twentieth of a power of ten.
 STEPS = 20
@@ -76,16 +80,16 @@ def _tail(z: Column) -> Column:
 
 
 def randomness(candidates: DataFrame) -> DataFrame:
-    """The distinct strings in ``value`` that have a known encoding, with ``p``, their agreement with randomness."""
+    """The distinct strings in ``value`` with ``p``, their agreement with randomness. Each has a letter and a digit."""
     v = F.col("value")
-    size = F.when(v.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(v.rlike("^[A-Z2-7]+$"), 32) \
-        .when(v.rlike("[a-z]") & v.rlike("[A-Z]") & v.rlike("[0-9]"), 64)
-    chars = F.when(F.col("k") == 16, F.upper(v)).otherwise(F.translate(v, "-_", "+/"))
-    place = F.when(F.col("k") == 16, F.transform(F.split(chars, ""), lambda c: F.instr(F.lit("0123456789ABCDEF"), c))) \
-        .when(F.col("k") == 32, F.transform(F.split(chars, ""), lambda c: F.instr(F.lit(BASE32), c))) \
-        .otherwise(F.transform(F.split(chars, ""), lambda c: F.instr(F.lit(BASE64), c)))
-    coded = candidates.select("value").distinct().withColumn("k", size).where("k is not null") \
-        .select("value", "k", place.alias("x")).withColumn("n", F.size("x").cast("double"))
+    both = v.rlike("[a-z]") & v.rlike("[A-Z]")
+    digits = F.when(v.rlike("^([0-9a-f+/_-]+|[0-9A-F+/_-]+)$"), BASE16).when(v.rlike("^[A-Z2-7+/_-]+$"), BASE32).otherwise(BASE36)
+    separators = F.array_join(F.array_distinct(F.split(F.regexp_replace(v, "[A-Za-z0-9]+", ""), "")), "")
+    coded = candidates.select("value").distinct().select(
+        "value", F.when(both, F.lit(BASE64)).otherwise(F.concat(digits, separators)).alias("alphabet"),
+        F.when(both, F.translate(v, "-_", "+/")).otherwise(F.upper(v)).alias("chars"),
+    ).select("value", F.length("alphabet").alias("k"), F.length("chars").cast("double").alias("n"),
+             F.transform(F.split("chars", ""), lambda c: F.instr(F.col("alphabet"), c)).alias("x"))
     sums = coded.select(
         "value", "k", "n",
         F.expr("aggregate(transform(array_distinct(x), c -> pow(size(filter(x, y -> y = c)), 2)), 0D, (a, b) -> a + b)").alias("squares"),
