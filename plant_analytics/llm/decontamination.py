@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plant_analytics.llm.minhash import MinHash, bitmap, marked, slots
-from plant_analytics.llm.storage import kept, read_table
+from plant_analytics.llm.storage import kept, read_table, row_key, without
 from plant_analytics.llm.words import distinct, mixed, rolling, slices, word_hashes, words_of
 
 SIGNATURE = 64
@@ -166,9 +166,8 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that contain an item. Rows without a ``doc_id`` stay."""
-    leaks = contained_items(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without those that contain an item."""
+    return without(docs, contained_items(docs.withColumn("doc_id", row_key()), items).select("doc_id"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from plant_analytics.llm.components import connected_components
 from plant_analytics.llm.minhash import MinHash, bitmap, marked, slot
-from plant_analytics.llm.storage import kept, read_table
+from plant_analytics.llm.storage import kept, read_table, row_key, without
 from plant_analytics.llm.words import mixed, shingles, slices
 
 #: Shingle bytes of a family that meet in one task; larger families are dealt over blocks of half this size.
@@ -198,18 +198,23 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest ``doc_id``.
 
-    Of rows that repeat both ``doc_id`` and text, one stays; rows without a ``doc_id`` all stay unless
-    an equal row is there.
+    A row without a ``doc_id`` stays only if no row of its group has one. Of equal rows one stays.
     """
-    groups = kept(near_duplicate_groups(docs, width, percent))
-    gone = groups.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias("_again"))
+    groups = kept(near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"), width, percent)
+                  .select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"), "kept"))
+    # A group is named after one of its rows, so the others and that one are all.
+    others = groups.where(~F.col("kept")).select("_row", "group")
+    members = others.union(others.select("group", "group")).distinct()
+    named = kept(docs.select(row_key().alias("_row"), "doc_id").join(members, "_row"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = named.groupBy("group").agg(F.min(order).alias("first")).select("first._row")
+    left = without(docs, members.select("_row").join(first, "_row", "left_anti"))
+    repeated = groups.groupBy("_row").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_row")
     if repeated.isEmpty():
         return left
-    again = F.col("doc_id").eqNullSafe(F.col("_again"))
-    return left.join(repeated, again, "left_anti").union(
-        left.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
+    keyed = left.withColumn("_row", row_key())
+    return keyed.join(repeated, "_row", "left_anti").select(*docs.columns).union(
+        keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

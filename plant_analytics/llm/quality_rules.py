@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plant_analytics.llm.storage import kept, read_table
+from plant_analytics.llm.storage import kept, read_table, row_key, without
 
 #: The ASCII characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -259,11 +259,12 @@ def judge(docs: DataFrame, labels: DataFrame, min_words: int = 20, max_repeat_pe
 
 
 def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that a learned rule rejects. Rows without a ``doc_id`` stay."""
-    features = kept(with_features(text_statistics(docs)))
+    """``docs`` without those that a learned rule rejects."""
+    # Labels go by doc_id, verdicts by row.
+    ids = F.struct("doc_id", row_key().alias("row")).alias("doc_id")
+    features = kept(with_features(text_statistics(docs.select(ids, "text"))).select("doc_id.*", *FEATURES))
     rules = learn_decision_list(features, labels)
-    gone = features.where(rejected_by(rules).isNotNull()).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, features.where(rejected_by(rules).isNotNull()).select("row"))
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:

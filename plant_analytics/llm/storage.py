@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +36,13 @@ def kept(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the shared folder, so later steps and retries read it from there."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def row_key() -> Column:
+    """A 64-bit hash of ``doc_id`` and ``text``, which tells rows apart where ids are missing or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``row_key`` is in the only column of ``gone``."""
+    return docs.withColumn("_row", row_key()).join(gone.toDF("_row").distinct(), "_row", "left_anti").select(*docs.columns)
