@@ -5,8 +5,8 @@ of a folder. Each stage's result is written to the shared folder and read back,
 so a stage never repeats the work of the ones before it, not even after a loss
 of executors.
 
-The quality stage drops what the learned rules reject. It keeps short texts,
-which the rules do not condemn: brevity alone is no sign of junk.
+The quality stage drops texts that repeat themselves and what the learned rules
+reject. It keeps short texts: brevity alone is no sign of junk.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from plant_analytics.llm.storage import read_table, shared_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the rules learned from ``labels`` reject."""
+    """Drop documents of which over 30 percent repeats, and those that the rules learned from ``labels`` reject."""
     return quality_rules.drop_rejected(docs, read_table(spark, sf_dir, "labels"))
 
 

@@ -246,25 +246,31 @@ def rejected_by(rules: list[Rule]) -> Column:
     return chain.cast("int")
 
 
+def repeats_itself(percent: int) -> Column:
+    """Whether more than ``percent`` of a text's words lie in repeated passages."""
+    return 100 * F.col("n_repeat_words") > percent * F.col("n_words")
+
+
 def judge(docs: DataFrame, labels: DataFrame, min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
     """Statistics and verdict per document: ``base_failed`` for texts that are too short or repeat
     themselves too much, ``rule`` for the learned rule that rejects it, ``kept`` if neither does."""
     features = kept(with_features(text_statistics(docs)))
     rules = learn_decision_list(features, labels)
-    base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    base = (F.col("n_words") < min_words) | repeats_itself(max_repeat_percent)
     return features.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base.alias("base_failed"), rejected_by(rules).alias("rule"),
     ).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
-def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that a learned rule rejects."""
+def drop_rejected(docs: DataFrame, labels: DataFrame, max_repeat_percent: int = 30) -> DataFrame:
+    """``docs`` without those that repeat themselves too much or that a learned rule rejects. Short ones stay."""
     # Labels go by doc_id, verdicts by row.
     ids = F.struct("doc_id", row_key().alias("row")).alias("doc_id")
-    features = kept(with_features(text_statistics(docs.select(ids, "text"))).select("doc_id.*", *FEATURES))
+    features = kept(with_features(text_statistics(docs.select(ids, "text")))
+                    .select("doc_id.*", *FEATURES, repeats_itself(max_repeat_percent).alias("repeats")))
     rules = learn_decision_list(features, labels)
-    return without(docs, features.where(rejected_by(rules).isNotNull()).select("row"))
+    return without(docs, features.where(F.col("repeats") | rejected_by(rules).isNotNull()).select("row"))
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
