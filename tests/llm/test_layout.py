@@ -58,6 +58,13 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.kd_shards(odd(spark), shards=3).count() == 7 and sharding.kd_shards(odd(spark).limit(0)).count() == 0
 
 
+def test_shards_follow_from_the_bytes(spark):
+    docs = frame(spark, [prose(k, 50) for k in range(300)])
+    assert {r.shard for r in corpus_pipeline.shard(spark, docs, "").collect()} == {0}
+    total = docs.selectExpr(f"sum(octet_length(text) + {sharding.ROW_BYTES})").first()[0]
+    assert sharding.kd_shards(docs, target_bytes=total // 6 + 1).select("shard").distinct().count() == 6
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://b.example/x?q=1", "same"), (2, "http://a.example/", "same"), (3, None, None), (4, "http://a.example/", "WARC/1.1\r\n\r\nnöt\r\n\r\n"),
              (5, "http://[bad", ""), (6, "http://a.example/", "same")]
