@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 LONGEST = 100_000
 
 
-def held_out(doc_id: Column, parts: int = 5) -> Column:
-    """Whether a document is kept from learning: crc32 of its id as text is divisible by ``parts``."""
-    return F.coalesce(F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % parts == 0, F.lit(False))
+def held_out(doc_id: Column, parts: int = 5, part: int = 0) -> Column:
+    """Whether a document is kept from learning: crc32 of its id as text leaves the remainder ``part`` by ``parts``."""
+    return F.coalesce(F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % parts == part, F.lit(False))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: dict[int, int]) -> list[tuple[str, int]]:
