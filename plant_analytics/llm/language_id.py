@@ -28,14 +28,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plant_analytics.llm.samples import held_out
-from plant_analytics.llm.storage import read_table
+from plant_analytics.llm.storage import kept, read_table
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3, 4)
 CHUNK = 65_536
-#: Up to this many rows per group, Spark drops the others of a ranking before it shuffles.
-MOST_PER_LANGUAGE = 1000
 #: Bytes as letters of n-grams: A-Z in lower case, all other ASCII characters as a space.
 _LETTERS = np.array([b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)], np.uint32)
 
@@ -122,13 +120,13 @@ def sampled_windows(docs: DataFrame, sample: int, languages: int, length: int) -
     Only the ``languages`` most frequent values of ``lang`` are learned.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    names = [r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()]
-    if not names:
-        return []
-    each = min(MOST_PER_LANGUAGE, -(-sample // len(names)))
-    lot = F.xxhash64("doc_id", "text")
+    frequent = kept(known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(languages))
+    each = -(-sample // max(1, frequent.count()))
+    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     start = F.pmod(F.xxhash64(F.lit("window"), F.col("doc_id"), F.col("text")), F.greatest(F.lit(1), F.length("text") - length)).cast("int") + 1
-    windows = known.where(F.col("lang").isin(names)).select("lang", lot.alias("lot"), F.substr("text", start, F.lit(length)).alias("text"))
+    # Of each language only the documents with the lowest lots are compared, about four times as many as needed.
+    windows = known.join(F.broadcast(frequent), "lang").withColumn("lot", lot).where(F.col("lot") * F.col("n") <= 4 * each) \
+        .select("lang", "lot", F.substr("text", start, F.lit(length)).alias("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
     rows = windows.withColumn("place", place).where(F.col("place") <= each).orderBy("place", "lang").collect()
     found = []

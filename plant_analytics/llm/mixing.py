@@ -28,7 +28,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plant_analytics.llm.storage import kept, read_table
+from plant_analytics.llm.storage import beside, kept, read_table
 
 PARTS = 4096
 _SPACES = " \t\n\x0b\x0c\r"
@@ -108,17 +108,16 @@ def mixture_plan(rows: DataFrame, entropy_share: float, max_passes: float, budge
 
 
 def _mixed(rows: DataFrame, plan: DataFrame, block_tokens: int) -> DataFrame:
-    """``rows`` (with ``_source`` and ``_luck``) once per copy in the mixture, with ``copy``, ``block`` and ``_order``."""
+    """``doc``, ``copy``, ``block`` and ``order`` of each document's copies in the mixture, from ``doc``, ``source`` and ``luck``."""
     size = plan.agg(F.sum(F.col("passes") * F.col("tokens"))).first()[0] or 0.0
     blocks = max(1, math.ceil(size / block_tokens))
-    copies = (F.floor("_passes") + (F.col("_luck") < F.col("_cut")).cast("int")).cast("int")
-    named = plan.select(F.col("source").alias("_source"), F.col("passes").alias("_passes"), F.col("cut").alias("_cut"))
-    each = rows.join(named, "_source").where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-    turn = _draw(F.lit("turn"), F.col("_luck"), F.col("copy"))
+    copies = (F.floor("passes") + (F.col("luck") < F.col("cut")).cast("int")).cast("int")
+    each = rows.join(plan.select("source", "passes", "cut"), "source").where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    turn = _draw(F.lit("turn"), F.col("luck"), F.col("copy"))
     # A whole pass takes one share of the mixture's length, the partial one what is left.
-    place = (F.col("copy") + turn * F.least(F.lit(1.0), F.col("_passes") - F.col("copy"))) / F.col("_passes")
-    return each.withColumn("block", F.least(F.floor(place * blocks), F.lit(blocks - 1)).cast("int")) \
-        .withColumn("_order", _draw(F.lit("order"), F.col("_luck"), F.col("copy"))).drop("_passes", "_cut", "_luck", "_source")
+    place = (F.col("copy") + turn * F.least(F.lit(1.0), F.col("passes") - F.col("copy"))) / F.col("passes")
+    return each.select("doc", "copy", F.least(F.floor(place * blocks), F.lit(blocks - 1)).cast("int").alias("block"),
+                       _draw(F.lit("order"), F.col("luck"), F.col("copy")).alias("order"))
 
 
 def mixture(docs: DataFrame, entropy_share: float = 0.98, max_passes: float = 2.0, budget: int | None = None,
@@ -127,9 +126,10 @@ def mixture(docs: DataFrame, entropy_share: float = 0.98, max_passes: float = 2.
     rows = kept(docs.select(F.col("doc_id").cast("long").alias("doc_id"), _source().alias("source"),
                             token_count(F.col("text")).alias("tokens"), _luck().alias("luck")))
     plan = mixture_plan(rows, entropy_share, max_passes, budget)
-    placed = _mixed(rows.withColumn("_source", F.col("source")).withColumnRenamed("luck", "_luck"), plan, block_tokens)
+    placed = _mixed(beside(rows, source=F.col("source"), luck=F.col("luck")), plan, block_tokens) \
+        .select("doc.doc_id", "doc.source", "doc.tokens", "copy", "block", "order")
     # A block has a few million tokens, whatever the size of the corpus.
-    position = F.row_number().over(Window.partitionBy("block").orderBy("_order", "doc_id")) - 1
+    position = F.row_number().over(Window.partitionBy("block").orderBy("order", "doc_id")) - 1
     return placed.select("doc_id", "source", "tokens", "copy", "block", position.alias("position"))
 
 
@@ -138,8 +138,8 @@ def mix_documents(docs: DataFrame, entropy_share: float = 0.98, max_passes: floa
     """The documents of the mixture themselves, repeated as planned and in the order of the blocks."""
     rows = docs.select(_source().alias("source"), token_count(F.col("text")).alias("tokens"), _luck().alias("luck"))
     plan = mixture_plan(rows, entropy_share, max_passes, budget)
-    placed = _mixed(docs.withColumn("_source", _source()).withColumn("_luck", _luck()), plan, block_tokens)
-    return placed.repartitionByRange("block", "_order").sortWithinPartitions("block", "_order").select(*docs.columns)
+    placed = _mixed(beside(docs, source=_source(), luck=_luck()), plan, block_tokens)
+    return placed.repartitionByRange("block", "order").sortWithinPartitions("block", "order").select("doc.*")
 
 
 def mixture_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from plant_analytics.llm.components import connected_components
 from plant_analytics.llm.minhash import MinHash, bitmap, marked, slot
-from plant_analytics.llm.storage import kept, read_table, row_key, without
+from plant_analytics.llm.storage import beside, kept, read_table, row_key, without
 from plant_analytics.llm.words import mixed, shingles, slices
 
 #: Shingle bytes of a family that meet in one task; larger families are dealt over blocks of half this size.
@@ -209,12 +209,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     first = named.groupBy("group").agg(F.min(order).alias("first")).select("first._row")
     left = without(docs, members.select("_row").join(first, "_row", "left_anti"))
-    repeated = groups.groupBy("_row").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_row")
+    repeated = groups.groupBy("_row").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("_row").alias("row"))
     if repeated.isEmpty():
         return left
-    keyed = left.withColumn("_row", row_key())
-    return keyed.join(repeated, "_row", "left_anti").select(*docs.columns).union(
-        keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns))
+    keyed = beside(left, row=row_key())
+    return keyed.join(repeated, "row", "left_anti").select("doc.*").union(
+        keyed.join(repeated, "row", "left_semi").dropDuplicates(["row"]).select("doc.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: di
     chosen = reduce(DataFrame.union, [known.where(F.col("y") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
                                       for y, n in per_class.items()])
     # The sample is bounded by its limits, so it may go to every task.
-    rows = docs.where(F.octet_length(F.col("text")) <= LONGEST).join(F.broadcast(chosen), "doc_id") \
+    rows = docs.select("doc_id", "text").where(F.octet_length(F.col("text")) <= LONGEST).join(F.broadcast(chosen), "doc_id") \
         .groupBy("doc_id").agg(F.first("text").alias("text"), F.first("y").alias("y")).orderBy("doc_id")
     return [(r["text"], r["y"]) for r in rows.collect()]

@@ -43,6 +43,12 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def beside(docs: DataFrame, **columns: Column) -> DataFrame:
+    """``columns`` beside ``doc``, which holds each whole input row, so that no column of the input can clash with a new one.
+    ``select("doc.*")`` gives the rows back."""
+    return docs.select(F.struct("*").alias("doc"), *[value.alias(name) for name, value in columns.items()])
+
+
 def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``row_key`` is in the only column of ``gone``."""
-    return docs.withColumn("_row", row_key()).join(gone.toDF("_row").distinct(), "_row", "left_anti").select(*docs.columns)
+    return beside(docs, row=row_key()).join(gone.toDF("row").distinct(), "row", "left_anti").select("doc.*")

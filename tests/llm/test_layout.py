@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+import zlib
+
+import pytest
 
 import corpus_pipeline
 from plant_analytics.llm import mixing, sharding, web_archive
-from plant_analytics.llm.storage import shared_folder
+from plant_analytics.llm.storage import read_table, shared_folder
 from tests.llm.corpus import frame, odd, prose, split
 
 
@@ -41,7 +44,8 @@ def test_exponent_meets_the_entropy(spark):
 def test_mixing_odd_rows(spark):
     docs = odd(spark)
     mixed = mixing.mix_documents(docs)
-    assert mixed.columns == docs.columns and mixed.select("doc_id").distinct().count() == 6
+    assert mixed.columns == docs.columns
+    assert {tuple(r) for r in mixed.collect()} == {tuple(r) for r in docs.collect()}
     assert mixing.mixture(docs.limit(0)).count() == 0
 
 
@@ -65,6 +69,40 @@ def test_shards_follow_from_the_bytes(spark):
     assert sharding.kd_shards(docs, target_bytes=total // 6 + 1).select("shard").distinct().count() == 6
 
 
+def test_sources_that_begin_alike_are_split(spark):
+    docs = frame(spark, [prose(k, 30) for k in range(800)], lambda k: f"common-crawl-{k // 2 % 4}")
+    rows = docs.join(sharding.kd_shards(docs, shards=8), "doc_id").select("shard", "source").distinct().count()
+    assert rows <= 2 * 8 + 7  # two of the four sources in each shard, and the neighbours that share a cut
+
+
+def test_blocks_of_the_shards_keep_the_mixture(spark):
+    docs = frame(spark, [prose(k, 20) for k in range(3000)], lambda k: "ab"[k % 4 == 0])
+    rows = sharding.shard_documents(docs, target_bytes=40_000, block_bytes=80_000)
+    assert rows.columns == [*docs.columns, "shard", "slot", "block_"]
+    found = rows.collect()
+    assert sorted(tuple(r)[:len(docs.columns)] for r in found) == sorted(tuple(r) for r in docs.collect())
+    blocks = {}
+    for r in found:
+        blocks.setdefault(r["block_"], []).append(r)
+    assert len(blocks) >= 4 and len({r["shard"] for r in found}) >= 7
+    for block in blocks.values():
+        assert abs(sum(r["source"] == "b" for r in block) / len(block) - 0.25) < 0.03
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_shards_hold_all_documents_in_equal_parts(spark, data_dir, folder):
+    texts = {r["doc_id"]: (r["text"] or "").encode() for r in read_table(spark, f"{data_dir}/{folder}", "documents").collect()}
+    rows = sharding.sharded_documents(spark, f"{data_dir}/{folder}").collect()
+    assert sorted((r["doc_id"], r["size"], r["text_crc32"]) for r in rows) == sorted((k, len(t) + 16, zlib.crc32(t)) for k, t in texts.items())
+    shards = {}
+    for r in rows:
+        shards.setdefault(r["shard"], []).append(r)
+    assert set(shards) <= set(range(40))
+    assert all(sorted(r["slot"] for r in own) == list(range(len(own))) for own in shards.values())
+    sizes = [sum(r["size"] for r in shards.get(k, [])) for k in range(40)]
+    assert max(sizes) - min(sizes) <= 2 * max(r["size"] for r in rows)
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://b.example/x?q=1", "same"), (2, "http://a.example/", "same"), (3, None, None), (4, "http://a.example/", "WARC/1.1\r\n\r\nnöt\r\n\r\n"),
              (5, "http://[bad", ""), (6, "http://a.example/", "same")]
