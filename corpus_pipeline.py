@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Assign every document of the mixture to a shard; shards have equal bytes, at most about 256 MB."""
-    return sharding.kd_shards(docs)
+    return sharding.shard_documents(docs)
 
 
 STAGES = [
