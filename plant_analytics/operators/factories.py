@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plant_analytics.functions import asc, desc, exact_mean, pct, round_money
+from plant_analytics.functions import asc, desc, exact_quotient, pct, round_money
+from plant_analytics.functions.measures import flag, measure
 from plant_analytics.functions.sql import pct_sql, quotient_sql
 
 
@@ -63,12 +64,14 @@ def best_target_factory(production: DataFrame, k: int = 1) -> DataFrame:
 
 def factory_operations(production: DataFrame) -> DataFrame:
     """Operating profile per factory: output, mean manpower and hours, overtime, reject and alteration rates."""
+    manned = measure(production, "Manned_Runs", flag(F.col("Manpower").isNotNull()))
+    timed = measure(production, "Timed_Runs", flag(F.col("Working_Hours").isNotNull()))
     return (
         production.groupBy("Factory_ID")
         .agg(
             F.sum("Actual_Qty").alias("total_produced_qty"),
-            exact_mean("Manpower", 0).alias("avg_manpower_per_run"),
-            exact_mean("Working_Hours", 1).alias("avg_working_hours"),
+            exact_quotient(F.sum("Manpower"), F.sum(manned), 0).alias("avg_manpower_per_run"),
+            exact_quotient(F.sum("Working_Hours"), F.sum(timed), 1).alias("avg_working_hours"),
             round_money(F.sum("Overtime_Hours"), 1).alias("total_overtime_hours"),
             pct(F.sum("Reject_Qty"), F.sum("Actual_Qty")).alias("defect_rate_pct"),
             pct(F.sum("Alter_Qty"), F.sum("Actual_Qty")).alias("alter_rate_pct"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plant_analytics.functions import asc, clean_label, desc, limit_value, once_per_key, pct, raw_pct
+from plant_analytics.functions.measures import measure
 from plant_analytics.functions.sql import pct_compare_sql, pct_sql
 from plant_analytics.operators.current import latest_rows
 
@@ -58,7 +59,7 @@ def common_defect_types(quality: DataFrame) -> DataFrame:
     """Defect type labels as stored, ranked by defective pieces, with how often each was recorded."""
     return (
         quality.groupBy("Defect_Type")
-        .agg(F.sum("Defect_Qty").alias("total_defect_qty"), F.count(F.lit(1)).alias("total_occurrences"))
+        .agg(F.sum("Defect_Qty").alias("total_defect_qty"), F.sum(measure(quality, "Inspections", F.lit(1))).alias("total_occurrences"))
         .orderBy(desc("total_defect_qty"))
     )
 
@@ -68,7 +69,7 @@ def repeated_quality_problems(quality: DataFrame, above_pct: float = 5) -> DataF
     return (
         quality.groupBy("Line_ID")
         .agg(
-            F.count(F.lit(1)).alias("total_inspections"),
+            F.sum(measure(quality, "Inspections", F.lit(1))).alias("total_inspections"),
             F.sum("Defect_Qty").alias("total_defect_qty"),
             F.sum("Inspection_Qty").alias("total_inspection_qty"),
         )

@@ -7,6 +7,8 @@ as-of date so that reruns agree.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plant_analytics.operators import profiling
@@ -14,224 +16,86 @@ from plant_analytics.plans.reports import run_report
 from plant_analytics.sources.tables import preview, scan_table
 
 
-def prod_qty_by_factory_line(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "prod_qty_by_factory_line")
-
-def prod_qty_by_date(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "prod_qty_by_date")
-
-def lines_achieving_targets(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "lines_achieving_targets")
-
-def prod_achievement_percentage(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "prod_achievement_percentage")
-
-def underperforming_lines(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "underperforming_lines")
-
-def prod_volume_by_style(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "prod_volume_by_style")
-
-def prod_actual_vs_plan_variance(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "prod_actual_vs_plan_variance")
-
-def productivity_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "productivity_bottlenecks")
-
-def overall_defect_rate(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "overall_defect_rate")
-
-def line_style_defect_rates(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "line_style_defect_rates")
-
-def common_defect_types(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "common_defect_types")
-
-def repeated_quality_problems(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "repeated_quality_problems")
-
-def rejected_share(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "rejected_share")
-
-def volume_vs_quality(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "volume_vs_quality")
-
-def orders_by_status(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "orders_by_status")
-
-def order_vs_produced(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "order_vs_produced")
-
-def orders_at_risk_of_delay(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "orders_at_risk_of_delay")
-
-def order_completion(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "order_completion")
-
-def stock_on_hand(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "stock_on_hand")
-
-def overstocked_items(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "overstocked_items")
-
-def understocked_items(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "understocked_items")
-
-def item_consumption(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "item_consumption")
-
-def slow_moving_items(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "slow_moving_items")
-
-def urgent_reorders(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "urgent_reorders")
-
-def supplier_purchase_volume(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "supplier_purchase_volume")
-
-def purchase_vs_received(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "purchase_vs_received")
-
-def supplier_delays(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "supplier_delays")
-
-def supplier_shortages(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "supplier_shortages")
-
-def supplier_fulfillment(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "supplier_fulfillment")
-
-def supplier_watchlist(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "supplier_watchlist")
-
-def total_headcount(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "total_headcount")
-
-def employment_status_mix(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "employment_status_mix")
-
-def department_headcount(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "department_headcount")
-
-def workforce_shortages(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "workforce_shortages")
-
-def factory_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "factory_scorecard")
-
-def low_achievement_lines(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "low_achievement_lines")
-
-def most_efficient_factory(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "most_efficient_factory")
-
-def highest_defect_factory(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "highest_defect_factory")
-
-def best_target_factory(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "best_target_factory")
-
-def factory_operations(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "factory_operations")
-
-def monthly_line_attainment(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "monthly_line_attainment")
-
-def line_efficiency_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "line_efficiency_ranking")
-
-def labor_productivity_by_line(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "labor_productivity_by_line")
-
-def overtime_by_factory_month(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "overtime_by_factory_month")
-
-def line_style_defect_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "line_style_defect_breakdown")
-
-def volume_quality_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "volume_quality_correlation")
-
-def defect_pareto(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "defect_pareto")
-
-def orders_due_not_produced(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "orders_due_not_produced")
-
-def order_production_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "order_production_timeline")
-
-def order_status_history(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "order_status_history")
-
-def reorder_with_supplier(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "reorder_with_supplier")
-
-def daily_stock_balance(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "daily_stock_balance")
-
-def stock_value_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "stock_value_by_category")
-
-def fifo_stock_valuation(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "fifo_stock_valuation")
-
-def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "supplier_scorecard")
-
-def purchase_lead_time_by_supplier(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "purchase_lead_time_by_supplier")
-
-def workforce_vs_output(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "workforce_vs_output")
-
-
-def daily_output_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "daily_output_forecast")
-
-
-def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "forecast_accuracy")
-
-
-def style_smv_efficiency(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "style_smv_efficiency")
-
-
-def line_capacity_utilisation(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "line_capacity_utilisation")
-
-
-def buyer_order_book(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "buyer_order_book")
-
-
-def inspection_stage_yield(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "inspection_stage_yield")
-
-
-def orphan_references(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "orphan_references")
-
-
-def line_defect_control_chart(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "line_defect_control_chart")
-
-def cutting_performance(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "cutting_performance")
-
-def order_cut_to_sew_balance(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "order_cut_to_sew_balance")
-
-def daily_line_figures(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "daily_line_figures")
-
-def absenteeism_by_department(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "absenteeism_by_department")
-
-def long_absences(spark: SparkSession, root: str) -> DataFrame:
-    return run_report(spark, root, "long_absences")
-
+def report_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that runs report ``name`` over a folder of sheets."""
+
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return run_report(spark, root, name)
+
+    job.__name__ = name
+    return job
+
+
+prod_qty_by_factory_line = report_job("prod_qty_by_factory_line")
+prod_qty_by_date = report_job("prod_qty_by_date")
+lines_achieving_targets = report_job("lines_achieving_targets")
+prod_achievement_percentage = report_job("prod_achievement_percentage")
+underperforming_lines = report_job("underperforming_lines")
+prod_volume_by_style = report_job("prod_volume_by_style")
+prod_actual_vs_plan_variance = report_job("prod_actual_vs_plan_variance")
+productivity_bottlenecks = report_job("productivity_bottlenecks")
+overall_defect_rate = report_job("overall_defect_rate")
+line_style_defect_rates = report_job("line_style_defect_rates")
+common_defect_types = report_job("common_defect_types")
+repeated_quality_problems = report_job("repeated_quality_problems")
+rejected_share = report_job("rejected_share")
+volume_vs_quality = report_job("volume_vs_quality")
+orders_by_status = report_job("orders_by_status")
+order_vs_produced = report_job("order_vs_produced")
+orders_at_risk_of_delay = report_job("orders_at_risk_of_delay")
+order_completion = report_job("order_completion")
+stock_on_hand = report_job("stock_on_hand")
+overstocked_items = report_job("overstocked_items")
+understocked_items = report_job("understocked_items")
+item_consumption = report_job("item_consumption")
+slow_moving_items = report_job("slow_moving_items")
+urgent_reorders = report_job("urgent_reorders")
+supplier_purchase_volume = report_job("supplier_purchase_volume")
+purchase_vs_received = report_job("purchase_vs_received")
+supplier_delays = report_job("supplier_delays")
+supplier_shortages = report_job("supplier_shortages")
+supplier_fulfillment = report_job("supplier_fulfillment")
+supplier_watchlist = report_job("supplier_watchlist")
+total_headcount = report_job("total_headcount")
+employment_status_mix = report_job("employment_status_mix")
+department_headcount = report_job("department_headcount")
+workforce_shortages = report_job("workforce_shortages")
+factory_scorecard = report_job("factory_scorecard")
+low_achievement_lines = report_job("low_achievement_lines")
+most_efficient_factory = report_job("most_efficient_factory")
+highest_defect_factory = report_job("highest_defect_factory")
+best_target_factory = report_job("best_target_factory")
+factory_operations = report_job("factory_operations")
+monthly_line_attainment = report_job("monthly_line_attainment")
+line_efficiency_ranking = report_job("line_efficiency_ranking")
+labor_productivity_by_line = report_job("labor_productivity_by_line")
+overtime_by_factory_month = report_job("overtime_by_factory_month")
+line_style_defect_breakdown = report_job("line_style_defect_breakdown")
+volume_quality_correlation = report_job("volume_quality_correlation")
+defect_pareto = report_job("defect_pareto")
+orders_due_not_produced = report_job("orders_due_not_produced")
+order_production_timeline = report_job("order_production_timeline")
+order_status_history = report_job("order_status_history")
+reorder_with_supplier = report_job("reorder_with_supplier")
+daily_stock_balance = report_job("daily_stock_balance")
+stock_value_by_category = report_job("stock_value_by_category")
+fifo_stock_valuation = report_job("fifo_stock_valuation")
+supplier_scorecard = report_job("supplier_scorecard")
+purchase_lead_time_by_supplier = report_job("purchase_lead_time_by_supplier")
+workforce_vs_output = report_job("workforce_vs_output")
+daily_output_forecast = report_job("daily_output_forecast")
+forecast_accuracy = report_job("forecast_accuracy")
+style_smv_efficiency = report_job("style_smv_efficiency")
+line_capacity_utilisation = report_job("line_capacity_utilisation")
+buyer_order_book = report_job("buyer_order_book")
+inspection_stage_yield = report_job("inspection_stage_yield")
+orphan_references = report_job("orphan_references")
+line_defect_control_chart = report_job("line_defect_control_chart")
+cutting_performance = report_job("cutting_performance")
+order_cut_to_sew_balance = report_job("order_cut_to_sew_balance")
+daily_line_figures = report_job("daily_line_figures")
+absenteeism_by_department = report_job("absenteeism_by_department")
+long_absences = report_job("long_absences")
 
 PROFILED_SHEETS = ("line_master", "buyer_master", "style_master", "order_master")
 SHEET_KEYS = {"line_master": "Line_ID", "buyer_master": "Buyer_ID", "style_master": "Style_ID",

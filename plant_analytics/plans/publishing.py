@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from plant_analytics.plans.reports import CLASSIC, PACK_DATED, VIEW_REPORTS, resolve, run_report
+from plant_analytics.plans.totals import SharedTotals
 from plant_analytics.schemas import TABLES, schema_of
 from plant_analytics.sources.store import publish, read_current, shared_root
 from plant_analytics.sources.tables import SchemaMismatch, conform, scan_table
@@ -76,15 +77,20 @@ def publish_report_views(spark: SparkSession, tables_root: str, out_root: str,
                          reader=scan_table, workers: int = 8) -> DataFrame:
     """Create or replace the dashboard views ``v_<report>`` and write each one's rows as a table.
 
-    The views stay lazy: reading one recomputes it over the current tables.
+    The views stay lazy: reading one recomputes it over the current tables. The rows that are written
+    come from totals that the reports share, so each sheet is read once.
     """
     for name in VIEW_REPORTS:
         run_report(spark, tables_root, name, reader=reader).createOrReplaceTempView(f"v_{name}")
 
-    def write(view: str) -> Callable[[], tuple]:
-        return lambda: (view, publish(spark.table(view), out_root, view)[1])
+    shared = SharedTotals(spark, tables_root, out_root, lambda tasks: _concurrently(tasks, workers),
+                          ("production_data", "quality_data"), reader)
 
-    results = _concurrently([write(f"v_{name}") for name in VIEW_REPORTS], workers)
+    def write(name: str) -> Callable[[], tuple]:
+        rows = run_report(spark, tables_root, name, reader=shared.reader_for(name))
+        return lambda: (f"v_{name}", publish(rows, out_root, f"v_{name}")[1])
+
+    results = _concurrently([write(name) for name in VIEW_REPORTS], workers)
     return spark.createDataFrame(results, "view_name string, row_count bigint")
 
 
@@ -92,11 +98,13 @@ def run_report_pack(spark: SparkSession, tables_root: str, out_root: str, reader
                     workers: int = 8) -> DataFrame:
     """Run the forty management reports and write each one's rows into its own table.
 
-    Reports are independent, so they are submitted from ``workers`` threads
-    at once; each is still one distributed Spark job.
+    The large sheets are added up first, once for all reports. The reports are then
+    independent of each other, so they are submitted from ``workers`` threads at once.
     """
+    shared = SharedTotals(spark, tables_root, out_root, lambda tasks: _concurrently(tasks, workers), reader=reader)
+
     def write(name: str) -> Callable[[], tuple]:
-        return lambda: (name, publish(run_report(spark, tables_root, name, reader=reader), out_root, name)[1])
+        return lambda: (name, publish(run_report(spark, tables_root, name, reader=shared.reader_for(name)), out_root, name)[1])
 
     results = _concurrently([write(r.name) for r in CLASSIC], workers)
     return spark.createDataFrame(results, "report_name string, row_count bigint")

@@ -7,7 +7,9 @@ be split, so parallelism is across files: a folder of many workbooks loads in
 parallel, and rows leave each task in bounded batches while the sheet XML is
 parsed incrementally.
 
-Cells come out as text; the casts to the declared schema happen in Spark.
+Cells come out as text; the casts to the declared schema happen in Spark. A cell
+that does not fit its column's type, such as 1.75 among whole numbers, becomes NULL
+in the table and is kept with its file, row and text among the rejected cells.
 Numbers in date columns are Excel day serials (day 0 is 1899-12-30), so
 ``45000`` is 2023-03-15. The missing-value strings are those a pandas
 ``read_excel`` call treats as missing by default.
@@ -27,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plant_analytics.sources.store import publish
 from plant_analytics.sources.tables import conform
 
 # Cell texts read as missing, as in pandas' default ``na_values`` (plus the empty string).
@@ -85,6 +88,7 @@ def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
 
 def _rows(book: zipfile.ZipFile, member: str, shared: list[str]) -> Iterator[tuple[int, list[str | None]]]:
     """(1-based sheet row, cell texts by column) for every row of a sheet, parsed incrementally."""
+    number = 0
     with book.open(member) as xml:
         for _, elem in ET.iterparse(xml, events=("end",)):
             if elem.tag != f"{_MAIN}row":
@@ -96,7 +100,9 @@ def _rows(book: zipfile.ZipFile, member: str, shared: list[str]) -> Iterator[tup
                 if col >= len(cells):
                     cells.extend([None] * (col - len(cells) + 1))
                 cells[col] = _cell_text(cell, shared)
-            yield int(elem.get("r")), cells
+            # A row without a number follows the one before it.
+            number = int(elem.get("r") or number + 1)
+            yield number, cells
             elem.clear()
 
 
@@ -156,30 +162,35 @@ def _sheet_cells(sheet: str, columns: list[str]):
 
 
 def _typed(text: Column, dtype: T.DataType) -> Column:
+    """The cell as ``dtype``, or NULL if that would change its value."""
     number = text.try_cast(T.DecimalType(38, 10))
     if isinstance(dtype, T.DateType):
-        serial = F.date_add(F.lit("1899-12-30").cast("date"), F.floor(number).cast("int"))
-        return F.when(number.isNotNull(), serial).otherwise(text.try_cast("date"))
+        # Day serials up to the end of the year 9999.
+        serial = F.when((number == F.floor(number)) & number.between(0, 2_958_465), number.cast("int"))
+        day = text.try_cast("date")
+        return F.when(number.isNotNull(), F.date_add(F.lit("1899-12-30").cast("date"), serial)) \
+            .when(text.try_cast("timestamp") == day.cast("timestamp"), day)
     if isinstance(dtype, T.TimestampType):
-        micros = F.round((number - F.lit(25569)) * F.lit(86_400_000_000)).cast("bigint")
+        micros = F.when(number.between(0, 2_958_466), F.round((number - F.lit(25569)) * F.lit(86_400_000_000)).cast("bigint"))
         return F.when(number.isNotNull(), F.timestamp_micros(micros)).otherwise(text.try_cast("timestamp"))
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return number.cast(dtype)
-    if isinstance(dtype, T.DecimalType):
-        return number.cast(dtype)
+    if isinstance(dtype, (T.IntegralType, T.DecimalType)):
+        value = number.try_cast(dtype)
+        return F.when(value == number, value)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return text.try_cast(dtype)
+        value = text.try_cast(dtype)
+        # A number too large for the type would turn into infinity.
+        return F.when((F.abs(value) < float("inf")) | text.rlike("(?i)inf|nan"), value)
     if isinstance(dtype, T.BooleanType):
-        return text.try_cast("boolean")
+        return text.try_cast(dtype)
     return text
 
 
-def ingest_sheet(spark: SparkSession, path_glob: str, sheet: str, schema: T.StructType) -> DataFrame:
-    """Load sheet ``sheet`` from every workbook matching ``path_glob`` into one typed table.
+def checked_sheet(spark: SparkSession, path_glob: str, sheet: str, schema: T.StructType) -> DataFrame:
+    """Sheet ``sheet`` of every workbook with its declared columns, ``_file``, ``_row`` and ``_rejected``,
+    the columns and texts of the cells that do not fit their type.
 
-    The first row is the header. Output: the declared columns plus ``_file``
-    (file name) and ``_row`` (1-based sheet row). Files without the sheet add
-    no rows; a file whose sheet lacks a declared column fails the load.
+    The first row is the header. Files without the sheet add no rows; a file
+    whose sheet lacks a declared column fails the load.
     """
     columns = schema.fieldNames()
     cells_schema = T.StructType(
@@ -187,7 +198,40 @@ def ingest_sheet(spark: SparkSession, path_glob: str, sheet: str, schema: T.Stru
         + [T.StructField(c, T.StringType()) for c in columns]
     )
     cells = _files(spark, path_glob).mapInPandas(_sheet_cells(sheet, columns), cells_schema)
-    typed = cells.select(
-        *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields], "_file", "_row"
+    misfits = F.array(*[
+        F.when(F.col(f.name).isNotNull() & _typed(F.col(f.name), f.dataType).isNull(),
+               F.struct(F.lit(f.name).alias("column"), F.col(f.name).alias("text")))
+        for f in schema.fields
+    ])
+    return cells.select(
+        *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields], "_file", "_row",
+        F.filter(misfits, lambda m: m.isNotNull()).alias("_rejected"),
     )
-    return conform(typed, schema, sheet)
+
+
+def ingest_sheet(spark: SparkSession, path_glob: str, sheet: str, schema: T.StructType) -> DataFrame:
+    """Load sheet ``sheet`` from every workbook matching ``path_glob`` into one typed table.
+
+    Output: the declared columns plus ``_file`` (file name) and ``_row`` (1-based
+    sheet row). Cells that do not fit their type are NULL; ``load_sheet`` also
+    keeps them.
+    """
+    return conform(checked_sheet(spark, path_glob, sheet, schema).drop("_rejected"), schema, sheet)
+
+
+def rejected_cells(checked: DataFrame) -> DataFrame:
+    """One row per cell of a checked sheet that did not fit its type: ``_file``, ``_row``, ``column`` and ``text``."""
+    return checked.select("_file", "_row", F.inline("_rejected"))
+
+
+def load_sheet(spark: SparkSession, path_glob: str, sheet: str, schema: T.StructType, out_root: str, name: str) -> DataFrame:
+    """Publish a sheet of all workbooks as table ``name`` and its rejected cells as ``<name>_rejected``.
+
+    The workbooks are decoded once. Returns one row per table with its name and
+    number of rows.
+    """
+    path, _ = publish(checked_sheet(spark, path_glob, sheet, schema), out_root, f"{name}_checked")
+    checked = spark.read.parquet(path)
+    rows = [(table, publish(df, out_root, table)[1]) for table, df in (
+        (name, conform(checked.drop("_rejected"), schema, sheet)), (f"{name}_rejected", rejected_cells(checked)))]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")

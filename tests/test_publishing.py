@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from plant_analytics.plans import publishing
 from plant_analytics.plans.reports import CLASSIC, UnknownReport, run_report
+from plant_analytics.plans.totals import SharedTotals
 from plant_analytics.sources.store import read_current
 from plant_analytics.sources.tables import SchemaMismatch, scan_table
+from tests.frames import normalized, spark_rows
 
 
 def _folder(scratch: str) -> str:
@@ -35,6 +37,15 @@ def test_load_then_pack_over_loaded_tables(spark, sf0001, scratch):
         assert counts[name] == run_report(spark, sf0001, name).count()
 
 
+def test_totals_give_the_same_reports_as_rows(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    shared = SharedTotals(spark, root, _folder(scratch), lambda tasks: [t() for t in tasks])
+    for report in CLASSIC:
+        rows, totals = (run_report(spark, root, report.name, reader=reader) for reader in (scan_table, shared.reader_for(report.name)))
+        assert totals.dtypes == rows.dtypes, report.name
+        assert normalized(spark_rows(totals)) == normalized(spark_rows(rows)), report.name
+
+
 def test_bad_sheet_fails_alone(spark, sf0001, scratch):
     src = _folder(scratch)
     for name in ("factory_master", "employee_master"):

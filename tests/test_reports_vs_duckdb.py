@@ -52,7 +52,6 @@ DUCKDB_SQL = {
     "stock_on_hand": inventory.STOCK_ON_HAND_SQL,
     "overstocked_items": inventory.OVERSTOCKED_ITEMS_SQL,
     "understocked_items": inventory.UNDERSTOCKED_ITEMS_SQL,
-    "urgent_reorders": inventory.URGENT_REORDERS_SQL,
     "reorder_with_supplier": inventory.REORDER_WITH_SUPPLIER_SQL,
     "daily_stock_balance": inventory.DAILY_STOCK_BALANCE_SQL,
     "stock_value_by_category": inventory.STOCK_VALUE_BY_CATEGORY_SQL,

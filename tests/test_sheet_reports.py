@@ -59,6 +59,22 @@ def test_item_reports(spark, data_dir):
     assert {k for k in got(spark, data_dir, "slow_moving_items", "Item_ID", "Item_Name") if None not in k} == slow
 
 
+def test_urgent_reorders(spark, data_dir):
+    items, moves = sheet(data_dir, "inventory_item_master"), sheet(data_dir, "inventory_transaction")
+    stock: dict = {}
+    for m in moves.itertuples():
+        if m.Transaction_Status == "Posted" and m.Item_ID is not None and m.Quantity is not None:
+            stock[m.Item_ID] = stock.get(m.Item_ID, 0) + m.Quantity
+    want: dict = {}
+    for i in items.itertuples():
+        if i.Active_Status == "Active" and None not in (i.Item_ID, i.Item_Name, i.Supplier_ID) and i.Minimum_Stock == i.Minimum_Stock:
+            key = (i.Item_ID, i.Item_Name, int(i.Minimum_Stock), i.Supplier_ID)
+            want[key] = want.get(key, 0) + stock.get(i.Item_ID, 0)  # an item entered twice counts its stock twice
+    want = {key: (have, key[2] - have) for key, have in want.items() if have <= key[2]}
+    rows = got(spark, data_dir, "urgent_reorders", "Item_ID", "Item_Name", "Minimum_Stock", "Supplier_ID")
+    assert {k: (r.current_stock_qty, r.required_reorder_qty) for k, r in rows.items() if None not in k} == want
+
+
 def test_staff_reports(spark, data_dir):
     staff = sheet(data_dir, "employee_master").dropna(subset=["Employee_ID"])
     mix = got(spark, data_dir, "employment_status_mix", "Employment_Status")
