@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plant_analytics.functions import asc, once_per_key, pct
@@ -141,3 +141,32 @@ def daily_line_figures(production: DataFrame, quality: DataFrame, cutting: DataF
         F.coalesce(F.sum(name), F.lit(0)).alias(name) if name.endswith("_count") else F.sum(name).alias(name)
         for name in stacked.columns[3:]
     ])
+
+
+def _upto(pieces: DataFrame, day: str) -> DataFrame:
+    """How many pieces of each order (``upto``) were there by the end of each date with pieces."""
+    days = pieces.where("pieces > 0").groupBy("Order_ID", F.col(day).alias("day")).agg(F.sum("pieces").alias("pieces"))
+    return days.select("Order_ID", "day", F.sum("pieces").over(Window.partitionBy("Order_ID").orderBy("day")).alias("upto"))
+
+
+def cut_to_sew_time(cutting: DataFrame, production: DataFrame) -> DataFrame:
+    """Days that the pieces of each order wait between cutting and sewing, first cut being first sewn.
+
+    An order's pieces are numbered in the order in which they were cut, and in that in which they were
+    sewn. The last numbers of all dates divide them into runs of pieces that share both dates. So an
+    order has at most two rows per date here, however many pieces it has.
+    """
+    good = F.col("Cut_Qty") - F.coalesce("Reject_Qty", F.lit(0))
+    cut = _upto(counted_lays(cutting, ["Order_ID", "Cutting_Date", "Cut_Qty", "Reject_Qty"]).withColumn("pieces", good), "Cutting_Date")
+    sewn = _upto(counted_runs(production, ["Order_ID", "Production_Date", "Actual_Qty"]).withColumn("pieces", F.col("Actual_Qty")), "Production_Date")
+    none = F.lit(None).cast("date")
+    ends = cut.select("Order_ID", "upto", F.col("day").alias("cut"), none.alias("sewn")).union(sewn.select("Order_ID", "upto", none, "day")) \
+        .groupBy("Order_ID", "upto").agg(F.min("cut").alias("cut"), F.min("sewn").alias("sewn"))
+    order = Window.partitionBy("Order_ID").orderBy("upto")
+    later = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    wait = F.datediff(F.first("sewn", True).over(later), F.first("cut", True).over(later))
+    # Beyond the smaller total one of the dates is missing.
+    runs = ends.select("Order_ID", (F.col("upto") - F.lag("upto", 1, 0).over(order)).alias("pieces"), wait.alias("wait")).where("wait is not null")
+    return runs.groupBy("Order_ID").agg(
+        F.sum("pieces").alias("matched_qty"), (F.sum(F.col("pieces") * F.col("wait")) / F.sum("pieces")).alias("avg_wait_days"),
+        F.max("wait").alias("max_wait_days"), F.sum(F.when(F.col("wait") < 0, F.col("pieces")).otherwise(0)).alias("early_qty"))

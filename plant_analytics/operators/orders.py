@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plant_analytics.functions import asc, clean_label, desc, once_per_key, pct
@@ -169,6 +169,43 @@ def buyer_order_book(orders: DataFrame) -> DataFrame:
 
 # DuckDB SQL over the raw tables stating what each report returns; the tests compare against it.
 
+def buyer_on_time_rate(orders: DataFrame, production: DataFrame, as_of: dt.date | str = "2026-01-01") -> DataFrame:
+    """Share of each buyer's orders that were fully sewn by their shipment date, per month in which they were due."""
+    end = F.to_date(F.lit(str(as_of)))
+    due = current_orders(orders, ["Order_ID", "Buyer_ID", "Order_Qty", "Shipment_Date", "Order_Status"]) \
+        .where((clean_label("Order_Status") != "cancelled") & (F.col("Order_Qty") > 0) & (F.col("Shipment_Date") < end))
+    daily = counted_runs(production, ["Order_ID", "Production_Date", "Actual_Qty"]).where(F.col("Production_Date") < end) \
+        .groupBy("Order_ID", "Production_Date").agg(F.coalesce(F.sum("Actual_Qty"), F.lit(0)).alias("made"))
+    so_far = daily.select("Order_ID", "Production_Date", F.sum("made").over(Window.partitionBy("Order_ID").orderBy("Production_Date")).alias("so_far"))
+    finished = so_far.join(due.select("Order_ID", "Order_Qty"), "Order_ID").where("so_far >= Order_Qty") \
+        .groupBy("Order_ID").agg(F.min("Production_Date").alias("finished"))
+    late = F.datediff("finished", "Shipment_Date")
+    return due.join(finished, "Order_ID", "left").groupBy("Buyer_ID", F.trunc("Shipment_Date", "month").alias("due_month")).agg(
+        F.count(F.lit(1)).alias("due_orders"), F.count_if(late <= 0).alias("on_time_orders"), F.count_if(late > 0).alias("late_orders"),
+        F.count_if(F.col("finished").isNull()).alias("unfinished_orders"), pct(F.count_if(late <= 0), F.count(F.lit(1))).alias("on_time_pct"),
+        F.avg(F.when(late > 0, late)).alias("avg_days_late"))
+
+
+BUYER_ON_TIME_RATE_SQL = """
+WITH due AS (
+    SELECT * FROM (SELECT * FROM order_master QUALIFY row_number() OVER (PARTITION BY Order_ID ORDER BY Last_Updated DESC) = 1)
+    WHERE lower(trim(Order_Status)) <> 'cancelled' AND Order_Qty > 0 AND Shipment_Date < DATE '2026-01-01'
+), run AS (
+    SELECT * FROM production_data QUALIFY row_number() OVER (PARTITION BY Run_ID ORDER BY Entry_Time DESC) = 1
+), progress AS (
+    SELECT Order_ID, Production_Date, sum(Actual_Qty) OVER (PARTITION BY Order_ID ORDER BY Production_Date) AS so_far
+    FROM run WHERE Production_Date < DATE '2026-01-01'
+), outcome AS (
+    SELECT Order_ID, Buyer_ID, Shipment_Date, min(Production_Date) - Shipment_Date AS late
+    FROM due JOIN progress USING (Order_ID) WHERE so_far >= Order_Qty GROUP BY Order_ID, Buyer_ID, Shipment_Date
+)
+SELECT Buyer_ID, CAST(date_trunc('month', Shipment_Date) AS DATE) AS due_month, count(*) AS due_orders, count(*) FILTER (late <= 0) AS on_time_orders,
+       count(*) FILTER (late > 0) AS late_orders, count(*) FILTER (late IS NULL) AS unfinished_orders,
+       CAST((count(*) FILTER (late <= 0) * 20000 + count(*)) // (2 * count(*)) AS DECIMAL(38,0)) * 0.01 AS on_time_pct,
+       avg(late) FILTER (late > 0) AS avg_days_late
+FROM due LEFT JOIN outcome USING (Order_ID, Buyer_ID, Shipment_Date) GROUP BY 1, 2
+"""
+
 _MADE_SQL = """
   SELECT o.{keys}, COALESCE(SUM(p.made), 0) AS total_produced_qty
   FROM order_master o LEFT JOIN (

@@ -96,6 +96,14 @@ order_cut_to_sew_balance = report_job("order_cut_to_sew_balance")
 daily_line_figures = report_job("daily_line_figures")
 absenteeism_by_department = report_job("absenteeism_by_department")
 long_absences = report_job("long_absences")
+cut_to_sew_time = report_job("cut_to_sew_time")
+buyer_on_time_rate = report_job("buyer_on_time_rate")
+staff_retention = report_job("staff_retention")
+line_output_shifts = report_job("line_output_shifts")
+like_for_like_defect_rates = report_job("like_for_like_defect_rates")
+duplicate_companies = report_job("duplicate_companies")
+stock_movement_price_check = report_job("stock_movement_price_check")
+monthly_factory_review = report_job("monthly_factory_review")
 
 PROFILED_SHEETS = ("line_master", "buyer_master", "style_master", "order_master")
 SHEET_KEYS = {"line_master": "Line_ID", "buyer_master": "Buyer_ID", "style_master": "Style_ID",

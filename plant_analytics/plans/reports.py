@@ -15,7 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from plant_analytics.operators import (
-    attendance, cutting, efficiency, factories, forecast, integrity, inventory, orders, production, quality, suppliers, workforce,
+    attendance, companies, cutting, efficiency, factories, forecast, integrity, inventory, levels, like_for_like, orders, prices,
+    production, quality, reviews, suppliers, workforce,
 )
 from plant_analytics.sources.tables import scan_table
 
@@ -131,6 +132,14 @@ EXTENDED: tuple[Report, ...] = (
     _r(cutting.daily_line_figures, ("production_data", "quality_data", "cutting_data"), "production"),
     _r(attendance.absenteeism_by_department, ("attendance_data",), "workforce"),
     _r(attendance.long_absences, ("attendance_data",), "workforce"),
+    _r(cutting.cut_to_sew_time, ("cutting_data", "production_data"), "orders"),
+    _r(orders.buyer_on_time_rate, OP, "orders"),
+    _r(workforce.staff_retention, E, "workforce"),
+    _r(levels.line_output_shifts, P, "production"),
+    _r(like_for_like.like_for_like_defect_rates, Q, "quality"),
+    _r(companies.duplicate_companies, ("supplier_master", "buyer_master"), "integrity"),
+    _r(prices.stock_movement_price_check, ("inventory_transaction", "purchase_data"), "inventory"),
+    _r(reviews.monthly_factory_review, ("production_data", "quality_data", "attendance_data"), "factories"),
     _r(integrity.orphan_references, (
         "production_data", "quality_data", "order_master", "style_master", "inventory_transaction",
         "purchase_data", "employee_master", "line_master", "factory_master", "inventory_item_master",

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plant_analytics.plans import checks, curation, publishing
+from plant_analytics.plans import checks, curation, dashboard, publishing
 from plant_analytics.plans.reports import run_report
 from plant_analytics.sources.store import publish, read_current, shared_root
 from plant_analytics.sources.tables import scan_table
@@ -61,6 +61,11 @@ def daily_line_mart(spark: SparkSession, root: str) -> DataFrame:
     return read_current(spark, out, "daily_line_mart")
 
 
+def dashboard_model(spark: SparkSession, root: str) -> DataFrame:
+    """Write the dashboard's linked tables; one row per table."""
+    return dashboard.dashboard_model(spark, root, run_folder(spark, "dashboard"))
+
+
 def incremental_production_load(spark: SparkSession, root: str) -> DataFrame:
     """Append the production sheet's new entries to a curated table and return the curated rows."""
     out = run_folder(spark, "curated")

@@ -5,12 +5,16 @@ from __future__ import annotations
 import pytest
 
 from plant_analytics.operators import (
-    attendance, cutting, efficiency, factories, integrity, inventory, orders, production, quality, suppliers, workforce,
+    attendance, cutting, efficiency, factories, integrity, inventory, orders, prices, production, quality,
+    reviews, suppliers, workforce,
 )
 from plant_analytics.plans import jobs
 from tests.frames import assert_same_rows, duckdb_over
 
 DUCKDB_SQL = {
+    "buyer_on_time_rate": orders.BUYER_ON_TIME_RATE_SQL,
+    "stock_movement_price_check": prices.STOCK_MOVEMENT_PRICE_CHECK_SQL,
+    "monthly_factory_review": reviews.MONTHLY_FACTORY_REVIEW_SQL,
     "absenteeism_by_department": attendance.ABSENTEEISM_BY_DEPARTMENT_SQL,
     "long_absences": attendance.LONG_ABSENCES_SQL,
     "cutting_performance": cutting.CUTTING_PERFORMANCE_SQL,
