@@ -1,7 +1,7 @@
 """Totals shared by many reports, so that a run of all reports reads each large sheet once or twice.
 
 Most management reports add up the same few columns per line, style, order, item or
-supplier. ``SharedTotals`` adds them up in one pass over each sheet, publishes the
+supplier. ``SharedTotals`` adds them up in one pass over each sheet, stores the
 totals, and hands them to the reports in place of the rows. Sums of sums are the same
 sums, so a report's rows do not change; what changes is that forty reports no longer
 scan the production sheet twenty times.
@@ -12,6 +12,7 @@ none with the number of runs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 
 from plant_analytics.functions.measures import flag
 from plant_analytics.operators.suppliers import purchase_totals
-from plant_analytics.sources.store import publish
 from plant_analytics.sources.tables import scan_table
 
 #: What each part of the production totals is grouped by.
@@ -62,24 +62,31 @@ TOTALS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 class SharedTotals:
-    """Published totals of the large sheets under ``tables_root``, and readers that give them to reports."""
+    """Stored totals of the large sheets under ``tables_root``, and readers that give them to reports."""
 
     def __init__(self, spark: SparkSession, tables_root: str, out_root: str, run_all: Callable[[Iterable[Callable]], list],
                  sheets: Iterable[str] = tuple(TOTALS), reader=scan_table):
         self.reader = reader
 
-        def write(sheet: str) -> Callable[[], tuple[str, str]]:
-            return lambda: (sheet, publish(TOTALS[sheet](reader(spark, tables_root, sheet)), out_root, f"totals_{sheet}")[0])
+        # A new folder for each run, so reports never mix the totals of two runs.
+        folder = f"{out_root.rstrip('/')}/_totals/{uuid.uuid4().hex}"
 
-        self.paths = dict(run_all([write(sheet) for sheet in sheets]))
+        def add_up(sheet: str) -> Callable[[], tuple[str, DataFrame]]:
+            def job() -> tuple[str, DataFrame]:
+                totals = TOTALS[sheet](reader(spark, tables_root, sheet))
+                totals.write.parquet(f"{folder}/{sheet}")
+                return sheet, spark.read.schema(totals.schema).parquet(f"{folder}/{sheet}")
+            return job
+
+        self.totals = dict(run_all([add_up(sheet) for sheet in sheets]))
 
     def reader_for(self, report: str):
         """A table reader for ``report`` that gives totals where there are some, and the sheet's rows elsewhere."""
 
         def read(spark: SparkSession, root: str, table: str) -> DataFrame:
-            if report in ROW_REPORTS or table not in self.paths:
+            if report in ROW_REPORTS or table not in self.totals:
                 return self.reader(spark, root, table)
-            totals = spark.read.parquet(self.paths[table])
+            totals = self.totals[table]
             return totals.where(F.col("part") == PART_OF.get(report, "line")) if table == "production_data" else totals
 
         return read
