@@ -88,8 +88,8 @@ class NgramTrie:
     The first level lists the contexts. The second lists successors, each as
     its number among the trie's successors plus the start of its context's own
     range, so that the whole level rises and one list holds all contexts. The
-    context's index points to its range. Probabilities take one byte: 32 levels
-    to a power of ten, and 0 for a successor not seen.
+    context's index points to its range. Probabilities are stored as numbers of two bytes: 32
+    levels to a power of ten, without a lower bound, and 0 for a successor not seen.
     """
 
     LEVELS = 32
@@ -101,18 +101,17 @@ class NgramTrie:
         self.contexts, self.names = EliasFano(known), EliasFano(names)
         self.width = np.uint64(max(len(names), 1))
         self.pairs = EliasFano(pointer.astype(np.uint64) * self.width + np.searchsorted(names, successors).astype(np.uint64))
-        self.codes = np.clip(np.rint(-np.log10(probabilities) * self.LEVELS) + 1, 1, 255).astype(np.uint8)
+        self.codes = np.clip(np.rint(-np.log10(probabilities) * self.LEVELS) + 1, 1, 65_535).astype(np.uint16)
 
     def codes_of(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
         """The code of the probability of each pair."""
         context, name = self.contexts.find(contexts), self.names.find(successors)
         known = np.flatnonzero((context >= 0) & (name >= 0))
         at = self.pairs.find(context[known].astype(np.uint64) * self.width + name[known].astype(np.uint64))
-        found = np.zeros(len(contexts), np.uint8)
+        found = np.zeros(len(contexts), np.uint16)
         found[known[at >= 0]] = self.codes[at[at >= 0]]
         return found
 
     @classmethod
     def probability(cls, codes: np.ndarray) -> np.ndarray:
-        table = np.concatenate([[0.0], 10.0 ** (-np.arange(255) / cls.LEVELS)])
-        return table[codes]
+        return np.where(codes > 0, 10.0 ** ((1.0 - codes) / cls.LEVELS), 0.0)

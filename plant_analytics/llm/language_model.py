@@ -184,7 +184,7 @@ def answer_pairs(table: pa.Table) -> pa.Table:
     trained = count > 0
     trie = NgramTrie(a[trained], b[trained], count[trained] / (context[order][at][trained] + PRIOR))
     # Blocks ask for the same pairs; each is looked up once.
-    codes = np.empty(len(order), np.uint8)
+    codes = np.empty(len(order), np.uint16)
     codes[order] = trie.codes_of(a, b)[np.cumsum(new) - 1]
     parts = np.split(codes, np.cumsum([len(x) for x in columns["first"]])[:-1])
     return pa.table({"block": table.column("block"), "part": table.column("shard"), "kind": pa.array(["pair"] * len(parts)),

@@ -4,8 +4,8 @@ Three patterns find assignments of passwords and the like, cloud access keys
 and long hex strings. Beyond them, every long run of key characters is a
 candidate. Its encoding is inferred from its characters (hex, base 32, base 36
 or base 64), and its characters, as numbers in that encoding's alphabet, are tested
-three ways: a chi-squared test of their uniformity, a runs test about the
-alphabet's middle, and the correlation of neighbours. What people write fails
+three ways: a chi-squared test of their uniformity, a test of the number of runs of
+capitals, small letters and digits, and the correlation of neighbours. What people write fails
 these tests, keys pass them.
 
 The smallest of the three p-values, times three, says how well a candidate
@@ -26,6 +26,8 @@ Repeated rows get equal results. Other columns are ignored.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,31 +85,38 @@ def randomness(candidates: DataFrame) -> DataFrame:
     """The distinct strings in ``value`` with ``p``, their agreement with randomness. Each has a letter and a digit."""
     v = F.col("value")
     both = v.rlike("[a-z]") & v.rlike("[A-Z]")
-    digits = F.when(v.rlike("^([0-9a-f+/_-]+|[0-9A-F+/_-]+)$"), BASE16).when(v.rlike("^[A-Z2-7+/_-]+$"), BASE32).otherwise(BASE36)
+    digits = F.when(v.rlike("^([0-9a-f+/_-]+|[0-9A-F+/_-]+)$"), BASE16).when(v.rlike("^[A-Z2-7]+$"), BASE32).otherwise(BASE36)
     separators = F.array_join(F.array_distinct(F.split(F.regexp_replace(v, "[A-Za-z0-9]+", ""), "")), "")
     coded = candidates.select("value").distinct().select(
         "value", F.when(both, F.lit(BASE64)).otherwise(F.concat(digits, separators)).alias("alphabet"),
         F.when(both, F.translate(v, "-_", "+/")).otherwise(F.upper(v)).alias("chars"),
-    ).select("value", F.length("alphabet").alias("k"), F.length("chars").cast("double").alias("n"),
+        # How many characters of the alphabet are of each kind: capitals, small letters and digits.
+        F.when(both, F.array(*map(F.lit, (26, 26, 10)))).otherwise(F.array(*[
+            F.length(F.regexp_replace(digits, others, "")) for others in ("[^A-Z]", "[^0-9]")])).alias("kinds"),
+    ).select("value", "kinds", F.length("alphabet").alias("k"), F.length("chars").cast("double").alias("n"),
              F.transform(F.split("chars", ""), lambda c: F.instr(F.col("alphabet"), c)).alias("x"))
+    # Separators stand between the words of a name, so they do not break a run.
+    plain = F.regexp_replace(v, "[/+_-]", "")
     sums = coded.select(
-        "value", "k", "n",
+        "value", "k", "n", *[F.expr(f"aggregate(kinds, 0D, (a, b) -> a + pow(b / aggregate(kinds, 0, (x, y) -> x + y), {power}))").alias(f"same{power}")
+                             for power in (2, 3)],
         F.expr("aggregate(transform(array_distinct(x), c -> pow(size(filter(x, y -> y = c)), 2)), 0D, (a, b) -> a + b)").alias("squares"),
-        F.expr("size(filter(x, (c, i) -> i > 0 and (c * 2 > k) <> (x[greatest(i - 1, 0)] * 2 > k)))").alias("turns"),
-        F.expr("size(filter(x, c -> c * 2 > k))").cast("double").alias("high"),
+        F.length(plain).cast("double").alias("plain"),
+        F.length(reduce(lambda text, kind: F.regexp_replace(text, f"[{kind}]{{2,}}", kind[0]), ("A-Z", "a-z", "0-9"), plain)).alias("runs"),
         F.expr("aggregate(transform(x, (c, i) -> (c - (k + 1) / 2D) * (x[greatest(i - 1, 0)] - (k + 1) / 2D) * if(i > 0, 1, 0)), "
                "0D, (a, b) -> a + b)").alias("products"),
     )
-    k, n, high = F.col("k"), F.col("n"), F.col("high")
+    k, n = F.col("k"), F.col("n")
     free = k - 1
     chi = k * F.col("squares") / n - n
     uniform = (F.pow(chi / free, 1 / 3) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
-    expected = 1 + 2 * high * (n - high) / n
-    spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(0.25)))
-    runs = (F.col("turns") + 1 - expected) / spread
+    # The chance that neighbours are of one kind, and how far neighbouring pairs go together in that.
+    same, together = F.col("same2"), F.col("same3") - F.pow("same2", F.lit(2))
+    pairs = F.greatest(F.col("plain") - 1, F.lit(1))
+    runs = (1 + pairs * (1 - same) - F.col("runs")) / F.sqrt(pairs * (same * (1 - same) + 2 * together))
     serial = F.col("products") / (F.sqrt(n - 1) * (k * k - 1) / 12)
-    # Too even a spread of characters is no sign of writing, so only an uneven one counts against a string.
-    worst = F.least(_tail(F.greatest(uniform, F.lit(0.0))), _tail(runs), _tail(serial))
+    # Too even a spread of characters or too many runs are no sign of writing, so only the opposite counts against a string.
+    worst = F.least(_tail(F.greatest(uniform, F.lit(0.0))), _tail(F.greatest(runs, F.lit(0.0))), _tail(serial))
     return sums.select("value", F.floor(F.log2("n") * 2).cast("int").alias("length_class"), F.least(F.lit(1.0), 3 * worst).alias("p"))
 
 

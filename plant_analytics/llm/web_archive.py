@@ -36,6 +36,8 @@ END = "\r\n"
 _HTTP = f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=UTF-8{END}{END}"
 ENTRY = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
          "url_key string, captured_at string, archive string, offset long")
+#: The years 1 to 9999 in seconds from the start of the year 2000, less a day at either end for time zones.
+FIRST_SECOND, LAST_SECOND = -63_082_195_200, 252_455_529_600
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -49,7 +51,8 @@ def base32_sha1(payload: Column) -> Column:
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Write every page as a WARC record below ``folder``, which must not exist yet.
 
-    The pages table has no capture time, so a page counts as captured ``page_id`` seconds after the year 2000 began.
+    The pages table has no capture time, so a page counts as captured ``page_id`` seconds after the year 2000 began,
+    but within the years 1 to 9999, which WARC dates can express. Ids beyond them share the last date and stay in order by id.
     """
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
@@ -58,7 +61,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     originals = rows.groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
     known = rows.join(originals.select("digest", "original"), "digest", "left")
     revisit = F.coalesce(F.col("page_id") != F.col("original"), F.col("page_id").isNull() & F.col("original").isNotNull())
-    date = F.date_format(F.timestamp_seconds(F.lit(946684800) + F.coalesce("page_id", F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    seconds = F.greatest(F.lit(FIRST_SECOND), F.least(F.lit(LAST_SECOND), F.coalesce("page_id", F.lit(0))))
+    date = F.date_format(F.timestamp_seconds(F.lit(946684800) + seconds), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
     def header(name: str, value: Column) -> Column:
         return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit(END)), F.lit(""))
@@ -130,8 +134,8 @@ def index_runs(archives: DataFrame) -> DataFrame:
 
 
 def _order(entry: tuple) -> tuple:
-    """Index order: URL key, capture time, then archive and offset to settle ties."""
-    return entry[5:9]
+    """Index order: URL key, capture time, page, then archive and offset to settle ties."""
+    return *entry[5:7], entry[0] is not None, entry[0] or 0, *entry[7:9]
 
 
 def merged(runs: list[list[tuple]]) -> Iterator[tuple]:
@@ -172,7 +176,7 @@ def merged(runs: list[list[tuple]]) -> Iterator[tuple]:
 
 def capture_histories(runs: DataFrame) -> DataFrame:
     """All index entries in the order of URL key and capture time, over all partitions."""
-    dealt = runs.repartitionByRange("url_key", "captured_at", "archive", "offset")
+    dealt = runs.repartitionByRange("url_key", "captured_at", "page_id", "archive", "offset")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_archive: dict[str, list[tuple]] = {}

@@ -134,3 +134,12 @@ def test_pipeline_keeps_the_columns(spark, data_dir):
         assert docs.columns == columns, name
     assert corpus_pipeline.run(spark, folder).count() == docs.count() > 0
     assert len(split("a b")) == 2
+
+
+def test_archives_take_any_id(spark):
+    ids = [2**63 - 1, 2**63 - 2, 10**13, 253 * 10**9, 7, 0, -5, -(2**62), None]
+    folder = f"{shared_folder(spark)}/test-{uuid.uuid4().hex}"
+    pages = spark.createDataFrame([(k, "http://a.example/", f"page {k}") for k in ids], "page_id long, url string, html string")
+    web_archive.write_archives(pages.repartition(4), folder)
+    rows = web_archive.capture_histories(web_archive.index_runs(spark.read.format("binaryFile").load(folder))).collect()
+    assert [r.page_id for r in rows if r.page_id is not None] == sorted(k for k in ids if k is not None) and len(rows) == len(ids)

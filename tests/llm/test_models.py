@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 
 from plant_analytics.llm import language_model, quality_network, toxicity
-from plant_analytics.llm.elias_fano import EliasFano
+from plant_analytics.llm.elias_fano import EliasFano, NgramTrie
 from tests.llm.corpus import frame, lower, odd, prose, split
 
 
@@ -23,6 +23,13 @@ def test_elias_fano_finds_what_it_holds():
         assert EliasFano(values).find(asked).tolist() == [where.get(int(a), -1) for a in asked]
 
 
+def test_trie_keeps_tiny_probabilities():
+    wanted = np.array([0.5, 1e-6, 1e-12, 1e-30])
+    trie = NgramTrie(np.array([1, 1, 2, 9], np.uint64), np.array([3, 4, 3, 9], np.uint64), wanted)
+    got = trie.probability(trie.codes_of(np.array([1, 1, 2, 9, 9], np.uint64), np.array([3, 4, 3, 9, 3], np.uint64)))
+    assert got[4] == 0 and np.abs(np.log10(got[:4]) - np.log10(wanted)).max() <= 0.5 / 32 + 1e-9
+
+
 def test_scores_match_plain_counts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_ENTRIES", 150)
     rng = random.Random(4)
