@@ -1,11 +1,15 @@
-"""Command line: load the sheets, run the report pack, or run one report or check by name.
+"""Command line: load the sheets, run the report pack, one report or check by name, or carry on a load or stream.
 
     python -m plant_analytics load   --sheets DIR --out DIR
     python -m plant_analytics pack   --tables DIR --out DIR [--loaded]
     python -m plant_analytics report NAME --tables DIR [--out DIR] [--loaded] [--param key=value ...]
     python -m plant_analytics check NAME --tables DIR --out DIR [--loaded] [--table NAME ...] [--param key=value ...]
+    python -m plant_analytics resume JOB --sheets DIR --out DIR
     python -m plant_analytics list
 
+``resume`` runs an incremental load, merge or stream again with the ``--out`` of
+its earlier runs. Loads and streams take up what has arrived in ``--sheets``
+since; merges take in all rows there, which may be new ones only.
 ``--loaded`` reads tables published by ``load`` instead of raw sheet files.
 Parameter values are read as integers, decimals or ISO dates when they look
 like one; a check's lists of columns are separated by commas. Unknown report names and parameters fail before any data is read.
@@ -19,6 +23,7 @@ import datetime as dt
 import re
 import sys
 
+from plant_analytics.plans import runs
 from plant_analytics.plans.checks import COLUMN_LISTS, resolve_check, run_check
 from plant_analytics.plans.reports import REPORTS, resolve
 from plant_analytics.schemas import ALL_TABLES
@@ -67,6 +72,10 @@ def main(argv: list[str] | None = None) -> int:
     check.add_argument("--loaded", action="store_true")
     check.add_argument("--table", action="append")
     check.add_argument("--param", action="append", default=[])
+    resume = sub.add_parser("resume")
+    resume.add_argument("name", choices=runs.RESUMING)
+    resume.add_argument("--sheets", required=True)
+    resume.add_argument("--out", required=True)
     sub.add_parser("list")
     args = parser.parse_args(argv)
 
@@ -90,6 +99,8 @@ def main(argv: list[str] | None = None) -> int:
     reader = publishing.loaded_table if getattr(args, "loaded", False) else scan_table
     if args.command == "load":
         result = publishing.load_mis_tables(spark, args.sheets, args.out)
+    elif args.command == "resume":
+        result = runs.RESUMING[args.name](spark, args.sheets, args.out)
     elif args.command == "pack":
         result = publishing.run_report_pack(spark, args.tables, args.out, reader=reader)
     elif args.command == "check":

@@ -19,7 +19,7 @@ from plant_analytics.functions import once_per_key
 from plant_analytics.operators.current import latest_rows, merge_latest
 from plant_analytics.schemas import PRODUCTION_DATA
 from plant_analytics.sources.store import (
-    NothingPublished, append_increment, high_mark, publish, read_current, read_increments,
+    append_increment, commits, high_mark, publish, publish_parts, read_increments,
 )
 
 CURATED = "production_curated"
@@ -51,20 +51,26 @@ def load_new_entries(raw: DataFrame, root: str) -> int:
     return rows
 
 
-def merge_current(incoming: DataFrame, root: str, name: str, key: str, stamp: str) -> DataFrame:
-    """Upsert ``incoming`` into the current table ``name`` under ``root`` and return the new version.
+def merge_current(incoming: DataFrame, root: str, name: str, key: str, stamp: str,
+                  keys_per_part: int = 2_000_000) -> DataFrame:
+    """Upsert ``incoming`` into the current table ``name`` under ``root`` and return the whole table.
 
     Per key the row with the newest ``stamp`` wins; an older row never
     replaces a newer one and merging the same rows again changes nothing.
+
+    Keys are serial numbers. The table is stored in parts of ``keys_per_part``
+    consecutive keys, and a merge reads and rewrites only the parts that
+    ``incoming`` has keys of: new entries go to the last parts, and a
+    correction touches its own. Another ``keys_per_part`` needs a new table.
     """
-    spark = incoming.sparkSession
-    try:
-        current = read_current(spark, root, name).select(*incoming.columns)
-        merged = merge_latest(current, incoming, key, stamp)
-    except NothingPublished:
-        merged = latest_rows(incoming, key, stamp).select(*incoming.columns)
-    path, _ = publish(merged, root, name)
-    return spark.read.parquet(path)
+    spark, schema = incoming.sparkSession, incoming.schema
+    part = F.coalesce(F.floor(F.col(key) / keys_per_part), F.lit(-1)).cast("long")
+    merged = latest_rows(incoming, key, stamp).select(*incoming.columns)
+    if not commits(spark, root, name).isEmpty():
+        touched = [str(r[0]) for r in incoming.select(part).distinct().collect()]
+        merged = merge_latest(read_increments(spark, root, name, schema, touched), incoming, key, stamp)
+    publish_parts(merged.withColumn("key_part", part), root, name, "key_part")
+    return read_increments(spark, root, name, schema)
 
 
 # Validation rules in the order they are checked; the first failure is the reason.

@@ -9,7 +9,9 @@ and a rerun simply commits a newer version. Nothing is ever deleted: earlier
 versions stay readable until an operator's retention policy removes them.
 
 Appended increments (``append_increment``) work the same way, except that
-readers union every committed increment instead of taking the newest.
+readers union every committed increment instead of taking the newest. A table
+kept in parts (``publish_parts``) is a set of increments tagged by part, of
+which the newest per part counts, so a writer replaces only parts it changed.
 
 Outputs default to a folder under the session's ``spark.checkpoint.dir``,
 which on a cluster names shared storage that every executor can reach.
@@ -63,11 +65,16 @@ def _write_counted(df: DataFrame, path: str, mark_column: str | None = None) ->
     return int(got["rows"]), got.get("mark")
 
 
+def _commit_all(spark: SparkSession, root: str, name: str, entries: list[tuple]) -> None:
+    """Append (path, rows, tag, mark) entries to the log in one file, so readers see all of them or none."""
+    now = dt.datetime.now(dt.timezone.utc)
+    log = spark.createDataFrame([(name, path, rows, now, tag, mark) for path, rows, tag, mark in entries], _COMMIT_SCHEMA)
+    log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_commits/{name}")
+
+
 def _commit(spark: SparkSession, root: str, name: str, path: str, rows: int, tag: str | None,
             mark: object = None) -> int:
-    now = dt.datetime.now(dt.timezone.utc)
-    entry = spark.createDataFrame([(name, path, rows, now, tag, mark)], _COMMIT_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_commits/{name}")
+    _commit_all(spark, root, name, [(path, rows, tag, mark)])
     return rows
 
 
@@ -131,18 +138,35 @@ def append_increment(df: DataFrame, root: str, name: str, tag: str | None = None
     return path, _commit(df.sparkSession, root, name, path, rows, tag, mark)
 
 
+def publish_parts(df: DataFrame, root: str, name: str, part: str) -> None:
+    """Replace the parts of table ``name`` that ``df`` has rows of; other parts stay as they are.
+
+    ``part`` is a whole-number column that tells each row's part. It is not stored with the rows.
+    """
+    spark, path = df.sparkSession, _new_folder(root, name)
+    df.hint("rebalance", part).write.mode("errorifexists").partitionBy(part).parquet(path)
+    # Counting by the partition column reads file footers only.
+    sizes = spark.read.schema(df.schema).parquet(path).groupBy(part).count().collect()
+    if sizes:
+        _commit_all(spark, root, name, [(f"{path}/{part}={r[part]}", r["count"], str(r[part]), None) for r in sizes])
+
+
 def high_mark(spark: SparkSession, root: str, name: str):
     """The largest mark recorded by any committed increment of ``name``, or None."""
     return commits(spark, root, name).agg(F.max("high_mark")).first()[0]
 
 
-def read_increments(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+def read_increments(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                    tags: list[str] | None = None) -> DataFrame:
     """All committed increments of ``name`` as one DataFrame (empty with ``schema`` if none).
 
     When several increments carry the same tag (a unit of work replayed after
-    a failure), only the newest of them counts.
+    a failure), only the newest of them counts. With ``tags``, only increments
+    carrying one of them are read.
     """
     log = commits(spark, root, name)
+    if tags is not None:
+        log = log.where(F.col("tag").isin(tags))
     newest = (
         log.withColumn("_tag", F.coalesce(F.col("tag"), F.col("path")))
         .groupBy("_tag").agg(F.max_by("path", "committed_at").alias("path"))

@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import functions as F
 
 from plant_analytics.operators.current import current_orders, current_production_runs
-from plant_analytics.plans import curation
+from plant_analytics.plans import curation, runs
+from plant_analytics.sources.store import commits
 from plant_analytics.sources.tables import scan_table
 
 
@@ -71,6 +72,42 @@ def test_latest_version_wins_in_any_order(spark, data_dir, scratch):
     assert (got_times.sort_index() == newest.sort_index()).all()
 
 
+def test_merge_rewrites_only_parts_with_new_keys(spark, data_dir, scratch):
+    raw = scan_table(spark, f"{data_dir}/odd", "production_data")
+    root, first = _folder(scratch), raw.agg(F.min("Run_ID")).first()[0]
+    merge = lambda rows: curation.merge_current(rows, root, "runs", "Run_ID", "Entry_Time", keys_per_part=5_000)
+    parts = lambda: {r["path"] for r in commits(spark, root, "runs").collect()}
+    merge(raw)
+    before = parts()
+    # A made-up correction of the first run, and a run that no part has yet.
+    changed = raw.orderBy("Run_ID").limit(1).withColumn("Entry_Time", F.lit("2090-01-01").cast("timestamp")) \
+        .withColumn("Actual_Qty", F.lit(-7).cast("long"))
+    new = changed.withColumn("Run_ID", F.lit(first + 10_000_000))
+    got = merge(changed.unionByName(new))
+    assert len(before) == 6 and len(parts() - before) == 2
+    assert got.where("Actual_Qty = -7").count() == 2
+    want = current_production_runs(raw.unionByName(changed).unionByName(new))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # Merging nothing changes nothing.
+    assert merge(raw.limit(0)).count() == want.count() and len(parts() - before) == 2
+
+
+def test_jobs_carry_on_in_a_lasting_folder(spark, data_dir, scratch):
+    raw = scan_table(spark, f"{data_dir}/odd", "production_data")
+    sheets, out = _folder(scratch), _folder(scratch)
+    early = F.col("Entry_Time") < F.lit("2024-06-01").cast("timestamp")
+    for rows in (raw.where(early), raw.where(~early)):
+        rows.write.mode("append").parquet(f"{sheets}/production_data.parquet")
+        loaded = runs.incremental_production_load(spark, sheets, f"{out}/load")
+        totals = runs.stream_production_line_totals(spark, sheets, f"{out}/stream")
+        latest = runs.current_production_runs(spark, sheets, f"{out}/current")
+    assert loaded.count() == raw.distinct().count()
+    increments = commits(spark, f"{out}/load", curation.CURATED).orderBy("committed_at").collect()
+    assert [r["row_count"] for r in increments] == [raw.where(early).distinct().count(), raw.where(~early).distinct().count()]
+    assert totals.agg(F.sum("total_production_qty")).first()[0] == raw.agg(F.sum("Actual_Qty")).first()[0]
+    assert latest.count() == raw.select("Run_ID").distinct().count()
+
+
 def test_current_orders_one_row_per_order(spark, data_dir):
     om = scan_table(spark, f"{data_dir}/odd", "order_master")
     cur = current_orders(om)
