@@ -1,4 +1,4 @@
-"""Elias-Fano lists and a two-level n-gram trie made of them."""
+"""Elias-Fano lists and an n-gram trie made of them."""
 
 from __future__ import annotations
 
@@ -82,36 +82,58 @@ class EliasFano:
         return found
 
 
-class NgramTrie:
-    """Contexts, their successors and a quantised probability for each.
+class Successors:
+    """One level of a trie: which words follow each entry of the level above, and a quantised probability for each.
 
-    The first level lists the contexts. The second lists successors, each as
-    its number among the trie's successors plus the start of its context's own
-    range, so that the whole level rises and one list holds all contexts. The
-    context's index points to its range. Probabilities are stored as numbers of two bytes: 32
-    levels to a power of ten, without a lower bound, and 0 for a successor not seen.
+    A successor is stored as its number among the level's words plus the start
+    of its context's own range, so that the whole level rises and one list
+    holds all contexts. The context's place in the level above points to its
+    range. Probabilities are numbers of two bytes: 32 levels to a power of ten,
+    without a lower bound, and 0 for a successor not seen.
     """
 
     LEVELS = 32
 
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, probabilities: np.ndarray):
+        """``contexts`` are places in the level above. The pairs must be distinct and in order."""
+        names = np.unique(words)
+        self.names, self.width = EliasFano(names), np.uint64(max(len(names), 1))
+        self.entries = EliasFano(contexts.astype(np.uint64) * self.width + np.searchsorted(names, words).astype(np.uint64))
+        self.codes = np.zeros(len(words), np.uint16)
+        seen = probabilities > 0
+        self.codes[seen] = np.clip(np.rint(-np.log10(probabilities[seen]) * self.LEVELS) + 1, 1, 65_535)
+
+    def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The place of each word after its context, or -1. A context of -1 has no successors."""
+        name = self.names.find(words)
+        known = np.flatnonzero((contexts >= 0) & (name >= 0))
+        found = np.full(len(words), -1, np.int64)
+        found[known] = self.entries.find(contexts[known].astype(np.uint64) * self.width + name[known].astype(np.uint64))
+        return found
+
+    def codes_at(self, places: np.ndarray) -> np.ndarray:
+        """The codes of the probabilities at some places; 0 for -1."""
+        codes = np.zeros(len(places), np.uint16)
+        codes[places >= 0] = self.codes[places[places >= 0]]
+        return codes
+
+
+class NgramTrie:
+    """Words, their successors, and the successors of those, as far as ``grow`` adds levels."""
+
     def __init__(self, contexts: np.ndarray, successors: np.ndarray, probabilities: np.ndarray):
         """The pairs must be distinct and in order."""
         known, pointer = np.unique(contexts, return_inverse=True)
-        names = np.unique(successors)
-        self.contexts, self.names = EliasFano(known), EliasFano(names)
-        self.width = np.uint64(max(len(names), 1))
-        self.pairs = EliasFano(pointer.astype(np.uint64) * self.width + np.searchsorted(names, successors).astype(np.uint64))
-        self.codes = np.clip(np.rint(-np.log10(probabilities) * self.LEVELS) + 1, 1, 65_535).astype(np.uint16)
-
-    def codes_of(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
-        """The code of the probability of each pair."""
-        context, name = self.contexts.find(contexts), self.names.find(successors)
-        known = np.flatnonzero((context >= 0) & (name >= 0))
-        at = self.pairs.find(context[known].astype(np.uint64) * self.width + name[known].astype(np.uint64))
-        found = np.zeros(len(contexts), np.uint16)
-        found[known[at >= 0]] = self.codes[at[at >= 0]]
-        return found
+        self.contexts, self.levels = EliasFano(known), [Successors(pointer, successors, probabilities)]
+
+    def grow(self, places: np.ndarray, successors: np.ndarray, probabilities: np.ndarray) -> None:
+        """Add a level below the last one, whose entries ``places`` points to."""
+        self.levels.append(Successors(places, successors, probabilities))
+
+    def find(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
+        """The place of each pair in the first level of successors, or -1."""
+        return self.levels[0].find(self.contexts.find(contexts), successors)
 
     @classmethod
     def probability(cls, codes: np.ndarray) -> np.ndarray:
-        return np.where(codes > 0, 10.0 ** ((1.0 - codes) / cls.LEVELS), 0.0)
+        return np.where(codes > 0, 10.0 ** ((1.0 - codes) / Successors.LEVELS), 0.0)

@@ -1,19 +1,23 @@
-"""Scoring texts with a bigram language model learned from the same corpus.
+"""Scoring texts with a trigram language model learned from the same corpus.
 
-The model is a word's probability after the word before it, smoothed towards
-the word's own frequency: (c(h w) + m p(w)) / (c(h) + m), with m = ``PRIOR``.
-It is kept in tries of Elias-Fano lists, dealt over tasks, as a model of a
-large corpus fits no single machine.
+A word's probability is taken after the two words before it, smoothed towards
+that after one, which is smoothed towards the word's own frequency:
+p(w | g h) = (c(g h w) + m p(w | h)) / (c(g h) + m), with m = ``PRIOR``, and
+likewise for p(w | h). The counts are kept in tries of Elias-Fano lists, dealt
+over tasks, as a model of a large corpus fits no single machine. Pairs and
+triples are stored as probabilities after their first word, whose count every
+block knows, so triples of a frequent pair can lie in several tries.
 
 The corpus is read and split into words once, and written as blocks of coded
-texts. What a block needs to know is asked for in bulk, each distinct word or
-word pair once per block:
+texts. What a block needs to know is asked for in bulk, each distinct word,
+pair or triple once per block:
 
 1. Word shards add up the counts of each word over all blocks and answer with
    the word's number and count.
-2. Pair shards add up the counts of each pair, build a trie of those seen in
-   training, and answer every pair asked for with its quantised probability.
-   Pairs that follow a very frequent word are dealt over several shards.
+2. Pair shards add up the counts of pairs and triples, build a trie of those
+   seen in training, and answer every one asked for with its quantised
+   probability. Those that start with very frequent words are dealt over
+   several shards.
 3. Each block puts the answers together and scores its documents.
 
 Edge cases: a NULL text counts as empty, and an empty text is just the end
@@ -37,7 +41,7 @@ from plant_analytics.llm.storage import kept, read_table
 from plant_analytics.llm.words import distinct, mixed, slices, word_hashes, words_of
 
 PRIOR = 4.0
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 #: Entries that a shard's task holds.
 SHARD_ENTRIES = 2_000_000
 #: Numbers of the tokens that stand for a text's end and start; words come after.
@@ -131,7 +135,7 @@ ANSWER = "block long, part long, kind string, a binary, b binary, n_new long"
 
 
 class Block:
-    """A block's tokens with the answers of the word shards, and its distinct word pairs."""
+    """A block's tokens with the answers of the word shards, and its distinct word pairs and triples."""
 
     def __init__(self, block: pa.Table, answers: pa.Table, documents: int):
         row = {c: block.column(c)[0] for c in block.column_names}
@@ -158,38 +162,120 @@ class Block:
         self.keys = before[self.asked] * len(self.numbers) + self.tokens[self.asked]
         self.pairs = distinct(self.keys)
         self.first, self.second = np.divmod(self.pairs, len(self.numbers))
-
-    def pairs_seen(self) -> np.ndarray:
-        """How often each pair is in the block's training texts."""
-        trained = np.sort(self.keys[np.repeat(self.train, self.lengths)[self.asked]])
-        return np.searchsorted(trained, self.pairs, side="right") - np.searchsorted(trained, self.pairs, side="left")
-
-    def pair_shards(self, shards: int, tokens: int) -> np.ndarray:
-        """The shard of each pair: by its first word, and for frequent first words by the second as well."""
-        spread = 1 + self.counts[self.first] * shards * 4 // max(tokens, 1)
-        second = mixed(self.numbers[self.second].view(np.uint64)) % spread.astype(np.uint64)
-        return (mixed(self.numbers[self.first].view(np.uint64) + second * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(shards)).astype(np.uint16 if shards < 1 << 16 else np.int64)
+        # A triple is the pair at the token before, and the token. A text's first token has none.
+        pair_at = np.full(len(self.tokens), -1, np.int64)
+        pair_at[self.asked] = np.searchsorted(self.pairs, self.keys)
+        self.pair_before = np.concatenate([[-1], pair_at[:-1]])
+        self.pair_before[self.starts] = -1
+        self.in_triple = self.asked & (self.pair_before >= 0)
+        self.triple_keys = self.pair_before[self.in_triple] * len(self.numbers) + self.tokens[self.in_triple]
+        self.triples = distinct(self.triple_keys)
+        self.pair_of, self.third = np.divmod(self.triples, len(self.numbers))
+
+    def seen(self, some: np.ndarray, keys: np.ndarray, where: np.ndarray) -> np.ndarray:
+        """How often each of the distinct keys ``some`` is in the block's training texts; ``keys`` are those of the tokens ``where``."""
+        trained = np.sort(keys[np.repeat(self.train, self.lengths)[where]])
+        return np.searchsorted(trained, some, side="right") - np.searchsorted(trained, some, side="left")
+
+    def deal(self, shards: int, tokens: int) -> None:
+        """Deal pairs and triples over shards.
+
+        A pair goes by its first word, and for frequent first words by the second as well. A triple goes with its pair, unless
+        both words of the pair are frequent: then it goes by the third word too, and the pair is listed again in that shard.
+        """
+        spread = lambda counts: (1 + counts * shards * 4 // max(tokens, 1)).astype(np.uint64)
+        step, names = np.uint64(0x9E3779B97F4A7C15), self.numbers.view(np.uint64)
+        key = names[self.first] + mixed(names[self.second]) % spread(self.counts[self.first]) * step
+        self.home = (mixed(key) % np.uint64(shards)).astype(np.int64)
+        rarer = np.minimum(self.counts[self.first], self.counts[self.second])
+        lot = mixed(names[self.third]) % spread(rarer)[self.pair_of]
+        shard = (mixed(key[self.pair_of] + mixed(lot) * (lot > 0)) % np.uint64(shards)).astype(np.int64)
+        self.order = np.argsort(shard, kind="stable")
+        n = max(len(self.pairs), 1)
+        wanted = shard * n + self.pair_of
+        #: Pairs by shard, those that are listed for their triples alone included.
+        self.listed = distinct(np.concatenate([self.home * n + np.arange(len(self.pairs)), wanted]))
+        self.listed_shard, self.listed_pair = np.divmod(self.listed, n)
+        self.at_home = self.home[self.listed_pair] == self.listed_shard
+        self.n_thirds = np.bincount(np.searchsorted(self.listed, wanted), minlength=len(self.listed))
+
+    def questions(self, shards: int) -> pa.Table:
+        """A row for each shard that the block has pairs for."""
+        pair, shard = self.listed_pair, self.listed_shard
+        seen = self.seen(self.pairs, self.keys, self.asked)[pair] * self.at_home
+        thirds = self.seen(self.triples, self.triple_keys, self.in_triple)[self.order]
+        by_pair = {"first": self.numbers[self.first[pair]], "second": self.numbers[self.second[pair]], "seen": seen,
+                   "context_count": self.counts[self.first[pair]], "n_thirds": self.n_thirds}
+        by_triple = {"third": self.numbers[self.third[self.order]], "third_seen": thirds}
+        cuts = np.searchsorted(shard, np.arange(shards + 1))
+        triple_cuts = np.concatenate([[0], np.cumsum(self.n_thirds)])[cuts]
+        some = [k for k in range(shards) if cuts[k] < cuts[k + 1]]
+        return _rows({"shard": (pa.int64(), some)}
+                     | {c: (pa.binary(), [pack(v[cuts[k]:cuts[k + 1]]) for k in some]) for c, v in by_pair.items()}
+                     | {c: (pa.binary(), [pack(v[triple_cuts[k]:triple_cuts[k + 1]]) for k in some]) for c, v in by_triple.items()})
+
+    def probabilities(self, answers: list[tuple], single: np.ndarray) -> np.ndarray:
+        """The probability of every token, from the answers in the order of their shards and the words' own frequencies."""
+        pairs, triples = np.zeros(len(self.pairs)), np.zeros(len(self.triples))
+        if answers:
+            codes = np.concatenate([unpack(a) for a, _ in answers])
+            pairs[self.listed_pair[self.at_home]] = NgramTrie.probability(codes[self.at_home])
+            triples[self.order] = NgramTrie.probability(np.concatenate([unpack(b) for _, b in answers]))
+        counts = np.where(self.known, self.counts, 0)
+        follows = np.zeros(len(self.tokens))
+        follows[self.asked] = pairs[np.searchsorted(self.pairs, self.keys)]
+        after_one = follows + PRIOR / (counts[self.before] + PRIOR) * single[self.tokens]
+        # Back from probabilities after the first word to counts; those up to 13 come out exactly.
+        weight = self.counts[self.first] + PRIOR
+        pair_counts, triple_counts = np.rint(pairs * weight), np.rint(triples * weight[self.pair_of])
+        has_pair = self.pair_before >= 0
+        context = np.zeros(len(self.tokens))
+        context[has_pair] = pair_counts[self.pair_before[has_pair]]
+        found = np.zeros(len(self.tokens))
+        found[self.in_triple] = triple_counts[np.searchsorted(self.triples, self.triple_keys)]
+        # Rounding must not make a triple more frequent than its pair.
+        return (np.minimum(found, context) + PRIOR * after_one) / (context + PRIOR)
 
 
 def answer_pairs(table: pa.Table) -> pa.Table:
-    """For one shard: a trie of the pairs seen in training, and the codes of all pairs asked for, per block."""
-    columns = {c: [unpack(x) for x in table.column(c)] for c in ("first", "second", "seen", "context_count")}
-    first, second, seen, context = (np.concatenate(columns[c]) for c in columns)
+    """For one shard: a trie of the pairs and triples seen in training, and the codes of all that were asked for, per block."""
+    column = lambda name: [unpack(x) for x in table.column(name)]
+    firsts, thirds = column("first"), column("third")
+    first, second, seen, context, n_thirds = np.concatenate(firsts), *[
+        np.concatenate(column(c)) for c in ("second", "seen", "context_count", "n_thirds")]
     order = np.lexsort((second, first))
     a, b = first[order], second[order]
     new = np.ones(len(order), bool)
     new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
     at = np.flatnonzero(new)
-    a, b, count = a[at].view(np.uint64), b[at].view(np.uint64), np.add.reduceat(seen[order], at)
+    a, b, weight = a[at].view(np.uint64), b[at].view(np.uint64), context[order][at] + PRIOR
+    count = np.add.reduceat(seen[order], at)
+    pair = np.empty(len(order), np.int64)
+    pair[order] = np.cumsum(new) - 1
+
+    above, third = np.repeat(pair, n_thirds), np.concatenate(thirds)
+    third_order = np.lexsort((third, above))
+    above, third = above[third_order], third[third_order]
+    new = np.ones(len(third), bool)
+    new[1:] = (above[1:] != above[:-1]) | (third[1:] != third[:-1])
+    at = np.flatnonzero(new)
+    above, third = above[at], third[at].view(np.uint64)
+    third_count = np.add.reduceat(np.concatenate(column("third_seen"))[third_order], at) if len(at) else np.zeros(0, np.int64)
+
+    # A pair is in the trie if training has it, or a triple that starts with it.
+    followed = third_count > 0
     trained = count > 0
-    trie = NgramTrie(a[trained], b[trained], count[trained] / (context[order][at][trained] + PRIOR))
-    # Blocks ask for the same pairs; each is looked up once.
-    codes = np.empty(len(order), np.uint16)
-    codes[order] = trie.codes_of(a, b)[np.cumsum(new) - 1]
-    parts = np.split(codes, np.cumsum([len(x) for x in columns["first"]])[:-1])
-    return pa.table({"block": table.column("block"), "part": table.column("shard"), "kind": pa.array(["pair"] * len(parts)),
-                     "a": pa.array([pack(p) for p in parts], pa.binary()), "b": pa.array([None] * len(parts), pa.binary()),
-                     "n_new": pa.array([0] * len(parts), pa.int64())})
+    trained[above[followed]] = True
+    trie = NgramTrie(a[trained], b[trained], count[trained] / weight[trained])
+    trie.grow((np.cumsum(trained) - 1)[above[followed]], third[followed], third_count[followed] / weight[above[followed]])
+    # Blocks ask for the same pairs and triples; each is looked up once.
+    places = trie.find(a, b)
+    codes = trie.levels[0].codes_at(places)[pair]
+    third_codes = np.empty(len(third_order), np.uint16)
+    third_codes[third_order] = trie.levels[1].codes_at(trie.levels[1].find(places[above], third))[np.cumsum(new) - 1]
+    parts = lambda values, like: pa.array([pack(p) for p in np.split(values, np.cumsum([len(x) for x in like])[:-1])], pa.binary())
+    return pa.table({"block": table.column("block"), "part": table.column("shard"), "kind": pa.array(["pair"] * len(firsts)),
+                     "a": parts(codes, firsts), "b": parts(third_codes, thirds), "n_new": pa.array([0] * len(firsts), pa.int64())})
 
 
 def score_texts(docs: DataFrame, held_out_of: int = 7, held_out: int = 2) -> DataFrame:
@@ -206,33 +292,24 @@ def score_texts(docs: DataFrame, held_out_of: int = 7, held_out: int = 2) -> Dat
 
     def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
         own = Block(block, answers, documents)
-        shard = own.pair_shards(pair_shards, tokens)
-        order = np.argsort(shard, kind="stable")
-        cuts = np.searchsorted(shard[order], np.arange(pair_shards + 1))
-        seen = own.pairs_seen()
-        some = [k for k in range(pair_shards) if cuts[k] < cuts[k + 1]]
-        values = {"first": own.numbers[own.first], "second": own.numbers[own.second], "seen": seen, "context_count": own.counts[own.first]}
-        return _rows({"shard": (pa.int64(), some), "block": (pa.int64(), [block.column("block")[0].as_py()] * len(some))}
-                     | {c: (pa.binary(), [pack(v[order[cuts[k]:cuts[k + 1]]]) for k in some]) for c, v in values.items()})
+        own.deal(pair_shards, tokens)
+        rows = own.questions(pair_shards)
+        return rows.add_column(1, "block", pa.array([block.column("block")[0].as_py()] * len(rows), pa.int64()))
 
     by_block = blocks.select("block", "codes", "lengths", "train", "ids").groupBy("block")
     requests = by_block.cogroup(words.groupBy("block")).applyInArrow(
-        ask, "shard long, block long, first binary, second binary, seen binary, context_count binary")
+        ask, "shard long, block long, first binary, second binary, seen binary, context_count binary, n_thirds binary, "
+             "third binary, third_seen binary")
     pairs = requests.groupBy("shard").applyInArrow(answer_pairs, ANSWER)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         own = Block(block, answers, documents)
-        shard = own.pair_shards(pair_shards, tokens)
-        got = sorted((r for r in zip(answers.column("part").to_pylist(), answers.column("kind").to_pylist(), answers.column("a"))
+        own.deal(pair_shards, tokens)
+        got = sorted((r for r in zip(answers.column("part").to_pylist(), answers.column("kind").to_pylist(), answers.column("a"), answers.column("b"))
                       if r[1] == "pair"), key=lambda r: r[0])
-        codes = np.zeros(len(own.pairs), np.int64)
-        if got:
-            codes[np.argsort(shard, kind="stable")] = np.concatenate([unpack(r[2]) for r in got])
         counts = np.where(own.known, own.counts, 0)
         single = (counts + 1) / (tokens + distinct_words + 1)
-        follows = np.zeros(len(own.tokens))
-        follows[own.asked] = NgramTrie.probability(codes)[np.searchsorted(own.pairs, own.keys)]
-        probability = follows + PRIOR / (counts[own.before] + PRIOR) * single[own.tokens]
+        probability = own.probabilities([r[2:] for r in got], single)
         per_text = lambda x: np.add.reduceat(x, own.starts)
         n = len(own.lengths)
         return pa.table({

@@ -26,30 +26,49 @@ def test_elias_fano_finds_what_it_holds():
 def test_trie_keeps_tiny_probabilities():
     wanted = np.array([0.5, 1e-6, 1e-12, 1e-30])
     trie = NgramTrie(np.array([1, 1, 2, 9], np.uint64), np.array([3, 4, 3, 9], np.uint64), wanted)
-    got = trie.probability(trie.codes_of(np.array([1, 1, 2, 9, 9], np.uint64), np.array([3, 4, 3, 9, 3], np.uint64)))
+    places = trie.find(np.array([1, 1, 2, 9, 9], np.uint64), np.array([3, 4, 3, 9, 3], np.uint64))
+    got = trie.probability(trie.levels[0].codes_at(places))
     assert got[4] == 0 and np.abs(np.log10(got[:4]) - np.log10(wanted)).max() <= 0.5 / 32 + 1e-9
 
 
+def test_trie_finds_words_after_their_own_pair():
+    rng = np.random.default_rng(3)
+    triples = np.unique(rng.integers(0, 40, (5000, 3)), axis=0)
+    pairs, above = np.unique(triples[:, :2], axis=0, return_inverse=True)
+    trie = NgramTrie(pairs[:, 0].astype(np.uint64), pairs[:, 1].astype(np.uint64), np.full(len(pairs), 0.1))
+    trie.grow(above.ravel(), triples[:, 2].astype(np.uint64), np.full(len(triples), 0.01))
+    asked = rng.integers(0, 42, (5000, 3)).astype(np.uint64)
+    place = {tuple(t): k for k, t in enumerate(triples.tolist())}
+    found = trie.levels[1].find(trie.find(asked[:, 0], asked[:, 1]), asked[:, 2])
+    assert found.tolist() == [place.get(tuple(t), -1) for t in asked.tolist()]
+
+
 def test_scores_match_plain_counts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_ENTRIES", 150)
     rng = random.Random(4)
     texts = [" ".join(rng.choice(["the", "The", "a", "of", f"w{rng.randint(0, 60)}"]) for _ in range(rng.randint(0, 40))) for _ in range(80)] + [None, ""]
-    single, pairs = Counter(), Counter()
+    single, pairs, triples = Counter(), Counter(), Counter()
     for k, t in enumerate(texts):
         if zlib.crc32(str(k).encode()) % 7 != 2:
             words = ["<s>", *lower(t), "</s>"]
             single.update(words)
             pairs.update(zip(words, words[1:]))
+            triples.update(zip(words, words[1:], words[2:]))
     n, v = sum(single.values()) - single["<s>"], len(single) - 1
     rows = language_model.score_texts(frame(spark, texts)).collect()
     assert len(rows) == len(texts)
+    worst = 0.0
     for r in rows:
         words = [*lower(texts[r.doc_id]), "</s>"]
         alone = [(single[w] + 1) / (n + v + 1) for w in words]
         after = [(pairs[a, b] + 4 * p) / (single[a] + 4) for a, b, p in zip(["<s>", *words], words, alone)]
+        after_two = after[:1] + [(triples[a, b, c] + 4 * p) / (pairs[a, b] + 4)
+                                 for a, b, c, p in zip(["<s>", *words], words, words[1:], after[1:])]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(single[w] > 0 for w in words), n)
         assert math.isclose(r.base_score, sum(map(math.log10, alone)), rel_tol=1e-9)
-        assert abs(r.score - sum(map(math.log10, after))) <= 0.5 / 32 * len(words) + 1e-9
+        # Counts up to 13 are exact; larger ones are off by half a level and their rounding.
+        worst = max(worst, abs(r.score - sum(map(math.log10, after_two))) / len(words))
+    assert worst < 0.5 / 32
     assert language_model.score_texts(odd(spark)).count() == 7 and language_model.score_texts(odd(spark).limit(0)).count() == 0
 
 
