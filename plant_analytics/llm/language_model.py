@@ -38,10 +38,10 @@ from pyspark.sql import functions as F
 
 from plant_analytics.llm.elias_fano import NgramTrie
 from plant_analytics.llm.storage import kept, read_table
-from plant_analytics.llm.words import distinct, mixed, slices, word_hashes, words_of
+from plant_analytics.llm.words import distinct, mixed, numbered, slices, word_hashes, words_of
 
 PRIOR = 4.0
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 12_000_000
 #: Entries that a shard's task holds.
 SHARD_ENTRIES = 2_000_000
 #: Numbers of the tokens that stand for a text's end and start; words come after.
@@ -159,23 +159,21 @@ class Block:
         # Pairs with a word that training has not seen need no answer.
         self.known = ((self.numbers > START) | (np.arange(len(self.numbers)) < 2))
         self.asked = self.known[self.tokens] & self.known[before]
-        self.keys = before[self.asked] * len(self.numbers) + self.tokens[self.asked]
-        self.pairs = distinct(self.keys)
+        self.pairs, self.pair_place = numbered(before[self.asked] * len(self.numbers) + self.tokens[self.asked])
         self.first, self.second = np.divmod(self.pairs, len(self.numbers))
         # A triple is the pair at the token before, and the token. A text's first token has none.
         pair_at = np.full(len(self.tokens), -1, np.int64)
-        pair_at[self.asked] = np.searchsorted(self.pairs, self.keys)
+        pair_at[self.asked] = self.pair_place
         self.pair_before = np.concatenate([[-1], pair_at[:-1]])
         self.pair_before[self.starts] = -1
         self.in_triple = self.asked & (self.pair_before >= 0)
-        self.triple_keys = self.pair_before[self.in_triple] * len(self.numbers) + self.tokens[self.in_triple]
-        self.triples = distinct(self.triple_keys)
+        self.triples, self.triple_place = numbered(
+            self.pair_before[self.in_triple] * len(self.numbers) + self.tokens[self.in_triple])
         self.pair_of, self.third = np.divmod(self.triples, len(self.numbers))
 
-    def seen(self, some: np.ndarray, keys: np.ndarray, where: np.ndarray) -> np.ndarray:
-        """How often each of the distinct keys ``some`` is in the block's training texts; ``keys`` are those of the tokens ``where``."""
-        trained = np.sort(keys[np.repeat(self.train, self.lengths)[where]])
-        return np.searchsorted(trained, some, side="right") - np.searchsorted(trained, some, side="left")
+    def seen(self, count: int, places: np.ndarray, where: np.ndarray) -> np.ndarray:
+        """How often each of ``count`` pairs or triples is in the block's training texts; ``places`` are those of the tokens ``where``."""
+        return np.bincount(places[np.repeat(self.train, self.lengths)[where]], minlength=count)
 
     def deal(self, shards: int, tokens: int) -> None:
         """Deal pairs and triples over shards.
@@ -202,8 +200,8 @@ class Block:
     def questions(self, shards: int) -> pa.Table:
         """A row for each shard that the block has pairs for."""
         pair, shard = self.listed_pair, self.listed_shard
-        seen = self.seen(self.pairs, self.keys, self.asked)[pair] * self.at_home
-        thirds = self.seen(self.triples, self.triple_keys, self.in_triple)[self.order]
+        seen = self.seen(len(self.pairs), self.pair_place, self.asked)[pair] * self.at_home
+        thirds = self.seen(len(self.triples), self.triple_place, self.in_triple)[self.order]
         by_pair = {"first": self.numbers[self.first[pair]], "second": self.numbers[self.second[pair]], "seen": seen,
                    "context_count": self.counts[self.first[pair]], "n_thirds": self.n_thirds}
         by_triple = {"third": self.numbers[self.third[self.order]], "third_seen": thirds}
@@ -223,7 +221,7 @@ class Block:
             triples[self.order] = NgramTrie.probability(np.concatenate([unpack(b) for _, b in answers]))
         counts = np.where(self.known, self.counts, 0)
         follows = np.zeros(len(self.tokens))
-        follows[self.asked] = pairs[np.searchsorted(self.pairs, self.keys)]
+        follows[self.asked] = pairs[self.pair_place]
         after_one = follows + PRIOR / (counts[self.before] + PRIOR) * single[self.tokens]
         # Back from probabilities after the first word to counts; those up to 13 come out exactly.
         weight = self.counts[self.first] + PRIOR
@@ -232,7 +230,7 @@ class Block:
         context = np.zeros(len(self.tokens))
         context[has_pair] = pair_counts[self.pair_before[has_pair]]
         found = np.zeros(len(self.tokens))
-        found[self.in_triple] = triple_counts[np.searchsorted(self.triples, self.triple_keys)]
+        found[self.in_triple] = triple_counts[self.triple_place]
         # Rounding must not make a triple more frequent than its pair.
         return (np.minimum(found, context) + PRIOR * after_one) / (context + PRIOR)
 
@@ -243,24 +241,19 @@ def answer_pairs(table: pa.Table) -> pa.Table:
     firsts, thirds = column("first"), column("third")
     first, second, seen, context, n_thirds = np.concatenate(firsts), *[
         np.concatenate(column(c)) for c in ("second", "seen", "context_count", "n_thirds")]
-    order = np.lexsort((second, first))
-    a, b = first[order], second[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-    at = np.flatnonzero(new)
-    a, b, weight = a[at].view(np.uint64), b[at].view(np.uint64), context[order][at] + PRIOR
-    count = np.add.reduceat(seen[order], at)
-    pair = np.empty(len(order), np.int64)
-    pair[order] = np.cumsum(new) - 1
-
-    above, third = np.repeat(pair, n_thirds), np.concatenate(thirds)
-    third_order = np.lexsort((third, above))
-    above, third = above[third_order], third[third_order]
-    new = np.ones(len(third), bool)
-    new[1:] = (above[1:] != above[:-1]) | (third[1:] != third[:-1])
-    at = np.flatnonzero(new)
-    above, third = above[at], third[at].view(np.uint64)
-    third_count = np.add.reduceat(np.concatenate(column("third_seen"))[third_order], at) if len(at) else np.zeros(0, np.int64)
+    first_words, first = numbered(first)
+    second_words, second = numbered(second)
+    keys, pair = numbered(first * len(second_words) + second)
+    a, b = first_words[keys // len(second_words)].view(np.uint64), second_words[keys % len(second_words)].view(np.uint64)
+    weight = np.empty(len(keys))
+    weight[pair] = context + PRIOR
+    count = np.bincount(pair, seen, len(keys))
+
+    third_words, third = numbered(np.concatenate(thirds))
+    keys, triple = numbered(np.repeat(pair, n_thirds) * len(third_words) + third)
+    above, third = np.divmod(keys, max(len(third_words), 1))
+    third = third_words[third].view(np.uint64)
+    third_count = np.bincount(triple, np.concatenate(column("third_seen")), len(keys))
 
     # A pair is in the trie if training has it, or a triple that starts with it.
     followed = third_count > 0
@@ -271,8 +264,7 @@ def answer_pairs(table: pa.Table) -> pa.Table:
     # Blocks ask for the same pairs and triples; each is looked up once.
     places = trie.find(a, b)
     codes = trie.levels[0].codes_at(places)[pair]
-    third_codes = np.empty(len(third_order), np.uint16)
-    third_codes[third_order] = trie.levels[1].codes_at(trie.levels[1].find(places[above], third))[np.cumsum(new) - 1]
+    third_codes = trie.levels[1].codes_at(trie.levels[1].find(places[above], third))[triple]
     parts = lambda values, like: pa.array([pack(p) for p in np.split(values, np.cumsum([len(x) for x in like])[:-1])], pa.binary())
     return pa.table({"block": table.column("block"), "part": table.column("shard"), "kind": pa.array(["pair"] * len(firsts)),
                      "a": parts(codes, firsts), "b": parts(third_codes, thirds), "n_new": pa.array([0] * len(firsts), pa.int64())})

@@ -93,3 +93,14 @@ def distinct(hashes: np.ndarray) -> np.ndarray:
     first = np.ones(len(x), bool)
     np.not_equal(x[1:], x[:-1], out=first[1:])
     return x[first]
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them."""
+    order = np.argsort(values)
+    x = values[order]
+    first = np.ones(len(x), bool)
+    np.not_equal(x[1:], x[:-1], out=first[1:])
+    place = np.empty(len(x), np.int64)
+    place[order] = np.cumsum(first) - 1
+    return x[first], place
