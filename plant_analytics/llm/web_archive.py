@@ -4,9 +4,11 @@ Pages with equal payloads are stored once: the one with the largest ``page_id``
 is a ``response`` record, the others are ``revisit`` records that refer to it.
 Records are written by Spark's text writer, whose line separator is the blank
 lines that end a WARC record, so a lost task is simply written again and any
-storage that Spark writes to will do.
+storage that Spark writes to will do. Archives are gzipped as a whole, since
+plain ones take several times the room of their pages in Parquet.
 
-Reading follows each record's Content-Length. Every archive yields a run of
+Reading follows each record's Content-Length and unpacks an archive as it goes;
+plain archives are read too. Offsets count unpacked bytes. Every archive yields a run of
 index entries sorted by URL key and capture time. The runs are dealt over
 ranges of URL key and time, and each range merges its part of all runs with a
 loser tree. The result is in global order, and a URL with very many captures
@@ -21,9 +23,12 @@ also text that looks like a record. Other columns are ignored.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -49,7 +54,7 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write every page as a WARC record below ``folder``, which must not exist yet.
+    """Write every page as a WARC record of gzipped archives below ``folder``, which must not exist yet.
 
     The pages table has no capture time, so a page counts as captured ``page_id`` seconds after the year 2000 began,
     but within the years 1 to 9999, which WARC dates can express. Ids beyond them share the last date and stay in order by id.
@@ -79,7 +84,9 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         header("Content-Type", F.lit("application/http; msgtype=response")), header("Content-Length", block_size.cast("string")),
         F.lit(END + _HTTP), F.when(revisit, "").otherwise(F.col("html")),
     )
-    known.select(record.alias("value")).write.option("lineSep", END * 2).text(folder)
+    # The fastest level saves most of the room for a fraction of the default level's time.
+    packed = known.select(record.alias("value")).write.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
+    packed.option("lineSep", END * 2).text(folder)
 
 
 def url_key(url: str) -> str:
@@ -92,18 +99,27 @@ def url_key(url: str) -> str:
     return f"{host}){parts.path or '/'}" + (f"?{parts.query}" if parts.query else "")
 
 
-def records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
+def unpacked(content: pa.Buffer) -> BinaryIO:
+    """An archive's bytes as a stream, whether it is gzipped or plain."""
+    stream = pa.BufferReader(content)
+    return io.BufferedReader(gzip.GzipFile(fileobj=stream) if content[:2].to_pybytes() == b"\x1f\x8b" else stream)
+
+
+def records(archive: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Offset, headers and block of each record of an archive."""
     at = 0
-    while at < len(data):
-        head = data.index(b"\r\n\r\n", at)
-        lines = data[at:head].decode("utf-8").split(END)
-        if not lines[0].startswith("WARC/"):
+    while line := archive.readline():
+        head = [line]
+        while line not in (b"\r\n", b""):
+            line = archive.readline()
+            head.append(line)
+        if not line or not head[0].startswith(b"WARC/"):
             raise ValueError(f"no WARC record at byte {at}")
-        headers = dict(line.split(": ", 1) for line in lines[1:])
-        end = head + 4 + int(headers["Content-Length"])
-        yield at, headers, data[head + 4:end]
-        at = end + 4
+        headers = dict(h.decode("utf-8").removesuffix(END).split(": ", 1) for h in head[1:-1])
+        size = int(headers["Content-Length"])
+        yield at, headers, archive.read(size)
+        archive.read(len(END * 2))
+        at += sum(map(len, head)) + size + len(END * 2)
 
 
 def _page(urn: str | None) -> int | None:
@@ -119,7 +135,7 @@ def index_runs(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content")):
                 entries = []
-                for offset, h, block in records(content.as_buffer().to_pybytes()):
+                for offset, h, block in records(unpacked(content.as_buffer())):
                     size, digest = int(h["WARC-Payload-Length"]), h["WARC-Payload-Digest"][len("sha1:"):]
                     if h["WARC-Type"] == "response":
                         payload = block[block.index(b"\r\n\r\n") + 4:]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import uuid
 import zlib
 
@@ -116,6 +117,20 @@ def test_archives_round_trip(spark):
     assert order == sorted(order) and [r.page_id for r in rows if r.url_key == "example,a)/"] == [2, 4, 6]
 
 
+def test_archives_are_packed(spark):
+    pages = [(k, f"http://a.example/{k}", f"<p>{prose(k, 300)}</p>") for k in range(200)]
+    folder = f"{shared_folder(spark)}/test-{uuid.uuid4().hex}"
+    web_archive.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), folder)
+    packed = spark.read.format("binaryFile").load(folder).select("path", "content")
+    files = packed.collect()
+    assert sum(len(f.content) for f in files) < 0.7 * sum(len(html) for _, _, html in pages)
+    plain = spark.createDataFrame([(f.path, gzip.decompress(f.content)) for f in files], packed.schema)
+    entries = web_archive.index_runs(packed).collect()
+    assert sorted(entries) == sorted(web_archive.index_runs(plain).collect()) and len(entries) == len(pages)
+    whole = {f.path: f.content for f in plain.collect()}
+    assert all(whole[e.archive][e.offset:].startswith(b"WARC/1.1\r\n") for e in entries)
+
+
 def test_loser_tree_merges_any_number_of_runs():
     for count in (1, 2, 3, 5, 8):
         runs = [sorted((0,) * 5 + (f"k{(7 * k + r) % 11}", "", "", k) for k in range(r * 2)) for r in range(count)]
