@@ -5,7 +5,7 @@ is a ``response`` record, the others are ``revisit`` records that refer to it.
 Records are written by Spark's text writer, whose line separator is the blank
 lines that end a WARC record, so a lost task is simply written again and any
 storage that Spark writes to will do. Archives are gzipped as a whole, since
-plain ones take several times the room of their pages in Parquet.
+plain ones take about twice the room of their pages in Parquet.
 
 Reading follows each record's Content-Length and unpacks an archive as it goes;
 plain archives are read too. Offsets count unpacked bytes. Every archive yields a run of
@@ -54,7 +54,7 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write every page as a WARC record of gzipped archives below ``folder``, which must not exist yet.
+    """Write every page as a WARC record in gzipped archives below ``folder``, which must not exist yet.
 
     The pages table has no capture time, so a page counts as captured ``page_id`` seconds after the year 2000 began,
     but within the years 1 to 9999, which WARC dates can express. Ids beyond them share the last date and stay in order by id.
